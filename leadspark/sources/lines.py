@@ -41,6 +41,13 @@ def attach_files(lines: DataFrame, files: DataFrame, file_count: int) -> DataFra
     return lines.join(files, "file_id")
 
 
+def attach_side(lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    """Inner-joins lines to ``file_id, _side`` rows, broadcasting them when their count allows."""
+    if file_count <= MAX_BROADCAST_FILES:
+        files = F.broadcast(files)
+    return lines.join(files, "file_id")
+
+
 def lines_of_files(
     spark: SparkSession, base_dir: str, files: DataFrame, what: str, require: bool = True
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import duckdb
 
@@ -13,6 +14,9 @@ TABLES = ("campaign_base", "campaign_files", "period_scores", "model_registry",
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='oracle-duckdb-')}'")
+    con.execute("SET memory_limit = '4GB'")
+    con.execute("SET max_temp_directory_size = '2GB'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
