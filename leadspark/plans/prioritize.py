@@ -275,3 +275,15 @@ def top_customers(
     return top.select(
         position.cast("int").alias("position"), "key_value", "prob", "puntuacion_tlv", "grupo_ejec_tlv", "monto"
     )
+
+
+def contact_list(
+    spark: SparkSession,
+    base_dir: str,
+    period: str = DEFAULT_SCORED_PERIOD,
+    version: int | None = None,
+    table_name: str = DELIVERY_TABLE,
+    run_date: dt.date | str | None = None,
+) -> DataFrame:
+    """The period's delivery rows (one per customer, in contact order) without writing them."""
+    return delivery(spark, base_dir, period, version, table_name, run_date)[1]
