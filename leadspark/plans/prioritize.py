@@ -24,16 +24,23 @@ from leadspark.sources.scores import resolve_version, version_scores
 BUSINESS_TEXT = ("partition", "key_value", "codunicocli", "grp_campecs06m", "prob_value_contact", "monto")
 
 
-def scored_lines(spark: SparkSession, base_dir: str, period: str, version: int | None) -> DataFrame:
+def scored_lines(
+    spark: SparkSession, base_dir: str, period: str, version: int | None, scores: DataFrame | None = None
+) -> DataFrame:
     """The period's lines with the version's score as ``prob``; business text with null tokens as null.
 
-    Evaluating ``prob`` fails the job when a line has no score row of the version or several.
+    ``scores`` (``rec_id, predictions``) replaces the handed-over scores, for example with a
+    fresh scoring run. Evaluating ``prob`` fails the job when a line has no score or several.
     """
-    v = resolve_version(spark, base_dir, period, version)
+    if scores is None:
+        v = resolve_version(spark, base_dir, period, version)
+        scores = version_scores(spark, base_dir, v)
+    else:
+        v = "given"
     lines = period_lines(spark, base_dir, period).select(
         "rec_id", *[null_if_token(c).alias(c) for c in BUSINESS_TEXT]
     )
-    per_line = version_scores(spark, base_dir, v).groupBy("rec_id").agg(
+    per_line = scores.groupBy("rec_id").agg(
         F.count(F.lit(1)).alias("_scores"), F.max("predictions").alias("_prob")
     )
     n = F.coalesce(F.col("_scores"), F.lit(0))
@@ -55,10 +62,15 @@ def attach_scores(spark: SparkSession, base_dir: str, period: str = DEFAULT_SCOR
 
 
 def prioritised_lines(
-    spark: SparkSession, base_dir: str, period: str, version: int | None, buckets: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    period: str,
+    version: int | None,
+    buckets: int | None = None,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
     """Scored lines with TLV, exact ascending TLV rank and execution group."""
-    return pr.with_groups(pr.with_tlv(scored_lines(spark, base_dir, period, version)), buckets=buckets)
+    return pr.with_groups(pr.with_tlv(scored_lines(spark, base_dir, period, version, scores)), buckets=buckets)
 
 
 def tlv_score(spark: SparkSession, base_dir: str, period: str = DEFAULT_SCORED_PERIOD, version: int | None = None) -> DataFrame:
@@ -113,9 +125,10 @@ def delivery(
     version: int | None,
     table_name: str,
     run_date: dt.date | str | None,
+    scores: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(prioritised lines, delivery rows) of a period."""
-    lines = prioritised_lines(spark, base_dir, period, version)
+    lines = prioritised_lines(spark, base_dir, period, version, scores=scores)
     keep = ["rec_id", "partition", "key_value", "codunicocli", "prob", "monto", "puntuacion_tlv", "grupo_ejec_tlv"]
     rows = pr.delivery_rows(lines.select(*keep), table_name, run_date)
     return lines, rows
@@ -179,6 +192,7 @@ def prioritize_period(
     table_name: str = DELIVERY_TABLE,
     run_date: dt.date | str | None = None,
     out_dir: str | None = None,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
     """Scores to TLV, groups and the deduplicated, ranked contact list of the period.
 
@@ -187,7 +201,7 @@ def prioritize_period(
     delivery rows as stored.
     """
     out_dir = out_dir or fresh_output_dir(spark, "prioritize")
-    lines, rows = delivery(spark, base_dir, period, version, table_name, run_date)
+    lines, rows = delivery(spark, base_dir, period, version, table_name, run_date, scores)
     write_prioritised_lines(lines, os.path.join(out_dir, "tlv_output"))
     write_replicas(spark, rows, out_dir, pr.delivery_file_name(table_name, period))
     return spark.read.parquet(os.path.join(out_dir, "staged_delivery"))
