@@ -143,3 +143,52 @@ __all__ = [
     "with_groups",
     "with_tlv",
 ]
+
+
+def sketch_groups(
+    scored: DataFrame, key: str = "rec_id", resolution: int = 2000, accuracy: int = 10_000
+) -> DataFrame:
+    """Execution groups from a quantile sketch of the TLV, without a full global rank.
+
+    The sketch cuts the TLV range into about ``resolution`` value buckets; a bucket's exact size
+    comes from one aggregation, and the prefix sums of these sizes give every bucket's first
+    rank. A bucket whose ranks all fall in one group gives that group to its lines directly;
+    only the lines of the few buckets that straddle a cut are ranked exactly (and a tied block
+    is still split by ``key``). Lines without a TLV get a null group. Returns the input columns
+    plus ``grupo_ejec_tlv``.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    spark = scored.sparkSession
+    has = scored.filter(F.col("puntuacion_tlv").isNotNull())
+    qs = [i / resolution for i in range(1, resolution)]
+    sketch = has.agg(F.percentile_approx("puntuacion_tlv", qs, accuracy).alias("q")).first()["q"] or []
+    cuts = sorted({float(v) for v in sketch if v == v and abs(v) != float("inf")})
+    splits = [float("-inf"), *cuts, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="puntuacion_tlv", outputCol="_bucket", handleInvalid="keep").transform(has)
+    sizes = sorted((int(r["_bucket"]), int(r["n"])) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
+    n = sum(c for _, c in sizes)
+
+    def group(r: int) -> int:
+        return GROUP_COUNT - sum(1 for c in GROUP_CUTS_PER_MILLE if 1000 * (r - 1) > c * (n - 1))
+
+    plan, straddling, start, before = [], [], 0, 0
+    for b, c in sizes:
+        first, last = group(start + 1), group(start + c)
+        if first == last:
+            plan.append((float(b), first, None))
+        else:
+            plan.append((float(b), None, start - before))
+            straddling.append(b)
+            before += c
+        start += c
+    # One row per bucket: bounded by the sketch resolution.
+    table = F.broadcast(spark.createDataFrame(plan, "_b double, _group int, _offset long"))
+    joined = bucketed.join(table, bucketed["_bucket"] == table["_b"]).drop("_b")
+    direct = joined.filter(F.col("_group").isNotNull()).withColumn("grupo_ejec_tlv", F.col("_group"))
+    edge_rows = joined.filter(F.col("_group").isNull())
+    ranked = ordinal_rank(edge_rows, [F.col("puntuacion_tlv").asc(), F.col(key).asc()], "_r")
+    exact = ranked.withColumn("grupo_ejec_tlv", group_of_rank(F.col("_offset") + F.col("_r"), F.lit(n))).drop("_r")
+    missing = scored.filter(F.col("puntuacion_tlv").isNull()).withColumn("grupo_ejec_tlv", F.lit(None).cast("int"))
+    cols = scored.columns + ["grupo_ejec_tlv"]
+    return direct.select(*cols).unionByName(exact.select(*cols)).unionByName(missing.select(*cols))

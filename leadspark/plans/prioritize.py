@@ -301,3 +301,11 @@ def contact_list(
 ) -> DataFrame:
     """The period's delivery rows (one per customer, in contact order) without writing them."""
     return delivery(spark, base_dir, period, version, table_name, run_date)[1]
+
+
+def approx_execution_groups(
+    spark: SparkSession, base_dir: str, period: str = DEFAULT_SCORED_PERIOD, version: int | None = None
+) -> DataFrame:
+    """Execution groups guided by a TLV quantile sketch, for periods too large for a full global rank."""
+    scored = pr.with_tlv(scored_lines(spark, base_dir, period, version)).select("rec_id", "puntuacion_tlv")
+    return pr.sketch_groups(scored).select("rec_id", "puntuacion_tlv", "grupo_ejec_tlv")
