@@ -161,12 +161,13 @@ FEATURE_QUALITY_REPORT_SQL = (
 _SPLIT = """cls AS (SELECT target, count(*) AS c FROM lines GROUP BY target),
   tot AS (SELECT sum(c) AS n, CAST(ceil(33 * sum(c) / 100.0) AS BIGINT) AS t FROM cls),
   quota0 AS (SELECT target, c, (c * t) // n AS base, (c * t) % n AS rem, t FROM cls, tot),
-  quota AS (SELECT target, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, target) <=
+  quota AS (SELECT target, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, target NULLS FIRST) <=
                                          (SELECT max(t) FROM quota0) - (SELECT sum(base) FROM quota0) THEN 1 ELSE 0 END AS q
             FROM quota0),
   ordered AS (SELECT l.*, row_number() OVER (PARTITION BY l.target ORDER BY md5('123:' || CAST(rec_id AS VARCHAR)), rec_id) AS r
               FROM lines l),
-  split AS (SELECT o.*, CASE WHEN r <= q THEN 'test' ELSE 'train' END AS split FROM ordered o JOIN quota USING (target))"""
+  split AS (SELECT o.*, CASE WHEN r <= q THEN 'test' ELSE 'train' END AS split FROM ordered o
+            JOIN quota ON o.target IS NOT DISTINCT FROM quota.target)"""
 
 STRATIFIED_SPLIT_SQL = f"WITH {_HIST}, {_SPLIT} SELECT rec_id, CAST(target AS INTEGER) AS target, split FROM split"
 
