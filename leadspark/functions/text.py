@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from leadspark.config import CUSTOMER_CODE_WIDTH, NULL_TOKENS
 
-# A number, after trimming blanks: a decimal with optional sign, fraction and exponent,
+# A number, ignoring surrounding blanks: a decimal with optional sign, fraction and exponent,
 # or inf / infinity in any case.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+NUMBER_PATTERN = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,13 +37,16 @@ def trimmed(c: Column | str) -> Column:
 
 
 def is_number(c: Column | str) -> Column:
-    """True when the text, trimmed, is a number; false for null."""
-    return F.coalesce(trimmed(c).rlike(NUMBER_PATTERN), F.lit(False))
+    """True when the text, ignoring surrounding blanks, is a number; false for null."""
+    return F.coalesce(_col(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def parse_number(c: Column | str, dtype: str = "double") -> Column:
-    """The text's numeric value in ``dtype`` when it is a number, else null."""
-    return F.when(is_number(c), trimmed(c).try_cast(dtype))
+    """The text's numeric value in ``dtype`` when it is a number, else null.
+
+    Spark's cast itself ignores surrounding blanks, so the text is cast as it is.
+    """
+    return F.when(is_number(c), _col(c).try_cast(dtype))
 
 
 def parse_or_default(c: Column | str, default: float, dtype: str = "double") -> Column:

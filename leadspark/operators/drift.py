@@ -7,8 +7,8 @@ its upper edge; values outside the edges are in no bin and leave both counts and
 bin's share is ``max(count / max(total, 1), floor)`` and the PSI is the sum over bins of
 ``(a - e) * ln(a / e)``.
 
-Exact quantiles are read off exact global ranks (see :mod:`leadspark.operators.ranking`), so
-no group of values is ever gathered in one task. Only edges, bin counts and per-group summaries
+Exact quantiles are read off an exact prefix sum of distinct-value counts (see
+:mod:`leadspark.operators.ranking`), so no group of values is ever gathered in one task. Only edges, bin counts and per-group summaries
 reach the driver.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadspark.config import PSI_ALERT, PSI_BUCKETS, PSI_SHARE_FLOOR, PSI_WARN
-from leadspark.operators.ranking import ordinal_rank
+from leadspark.operators.ranking import running_totals
 
 
 def psi_flag(psi: Column) -> Column:
@@ -40,38 +40,44 @@ def quantile_edges(
     value: str,
     k: int = PSI_BUCKETS,
     by: Sequence[str] = (),
-    tiebreak: Sequence[str] = (),
     buckets: int | None = None,
 ) -> DataFrame:
     """The k+1 exact quantile edges of ``value`` per ``by`` group, before duplicates are removed.
 
     The edge for q = j/k is the value at position 1 + q(n-1) of the sorted sample, linear
-    between neighbours as ``lo + (hi - lo) * fraction``. Positions and fractions are exact
-    integer arithmetic. ``tiebreak`` columns only spread tied values over range buckets.
+    between neighbours as ``lo + (hi - lo) * fraction``; positions and fractions are exact
+    integer arithmetic. The sample is first reduced to distinct values with their counts (tied
+    values collapse map-side), an exact prefix sum of the counts gives each distinct value the
+    range of positions it covers, and only the values covering a wanted position are kept.
     Returns ``by..., edge_no (0..k), q, edge``.
     """
     by = list(by)
-    order = [F.col(c).asc() for c in by] + [F.col(value).asc()] + [F.col(c).asc() for c in tiebreak]
-    ranked = ordinal_rank(values.select(*by, value, *tiebreak), order, "_r", None, buckets)
-    stats = ranked.groupBy(*by).agg(F.min("_r").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    j = F.col("edge_no")
-    steps = j.cast("long") * (F.col("_n") - 1)
+    distinct = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    order = [F.col(c).asc() for c in by] + [F.col(value).asc()]
+    cum = running_totals(distinct, order, {"_upto": F.col("_c")}, buckets=buckets)
+    stats = cum.groupBy(*by).agg(F.min(F.col("_upto") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
+    steps = F.col("edge_no").cast("long") * (F.col("_n") - 1)
     wanted = (
         stats.select(*by, "_start", "_n", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("edge_no"))
-        .withColumn("_lo", F.col("_start") + F.floor(steps / F.lit(k)).cast("long"))
+        .withColumn("_lo", F.col("_start") + F.floor(steps / F.lit(k)).cast("long") + 1)
         .withColumn("_rem", F.pmod(steps, F.lit(k)))
         .withColumn("_hi", F.col("_lo") + F.when(F.col("_rem") > 0, 1).otherwise(0))
         .withColumn("_frac", F.col("_rem").cast("double") / F.lit(float(k)))
     )
-    # The wanted positions are (k+1) per group, so this table is bounded by the group count.
-    points = F.broadcast(wanted.select(F.explode(F.array("_lo", "_hi")).alias("_r")).distinct())
-    picked = ranked.join(points, "_r", "left_semi").select("_r", F.col(value).alias("_v"))
-    lo = picked.select(F.col("_r").alias("_lo"), F.col("_v").alias("_lo_v"))
-    hi = picked.select(F.col("_r").alias("_hi"), F.col("_v").alias("_hi_v"))
+    # (k+1) wanted positions per group, at most two values each: bounded by the group count.
+    points = F.broadcast(
+        wanted.select(*[F.col(c).alias(f"_g_{c}") for c in by], F.explode(F.array("_lo", "_hi")).alias("_p")).distinct()
+    )
+    covers = (F.col("_p") > F.col("_upto") - F.col("_c")) & (F.col("_p") <= F.col("_upto"))
+    for c in by:
+        covers = covers & (F.col(c) == F.col(f"_g_{c}"))
+    picked = cum.join(points, covers).select(*by, "_p", F.col(value).alias("_v"))
+    lo = picked.select(*by, F.col("_p").alias("_lo"), F.col("_v").alias("_lo_v"))
+    hi = picked.select(*by, F.col("_p").alias("_hi"), F.col("_v").alias("_hi_v"))
     edge = F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac")
     return (
-        wanted.join(lo, "_lo")
-        .join(hi, "_hi")
+        wanted.join(lo, by + ["_lo"])
+        .join(hi, by + ["_hi"])
         .select(
             *by,
             F.col("edge_no").cast("int").alias("edge_no"),
@@ -147,12 +153,11 @@ def _collect_edges(
     actual: DataFrame,
     value: str,
     k: int,
-    tiebreak: Sequence[str],
     quantiles: Sequence[float] | None = None,
 ) -> tuple[list[float], list[float]]:
     """(all k+1 quantile edges, edges used for binning)."""
     if quantiles is None:
-        raw = [r["edge"] for r in quantile_edges(baseline, value, k, (), tiebreak).orderBy("edge_no").collect()]
+        raw = [r["edge"] for r in quantile_edges(baseline, value, k).orderBy("edge_no").collect()]
     else:
         raw = [float(q) for q in quantiles]
     distinct = sorted(set(raw))
@@ -171,7 +176,6 @@ def compare(
     actual: DataFrame,
     value: str = "predictions",
     k: int = PSI_BUCKETS,
-    tiebreak: Sequence[str] = (),
     quantiles: Sequence[float] | None = None,
 ) -> Comparison:
     """PSI of ``actual`` against ``baseline`` on column ``value``.
@@ -180,7 +184,7 @@ def compare(
     Only the edges and the per-bin counts (at most k+1 rows per sample) reach the driver.
     """
     spark = baseline.sparkSession
-    _, edges = _collect_edges(baseline, actual, value, k, tiebreak, quantiles)
+    _, edges = _collect_edges(baseline, actual, value, k, quantiles)
     if not edges:
         edges = [0.0, 0.0]
     lit_edges = _literal_edges(edges)
@@ -219,7 +223,6 @@ def compare_grouped(
     by: Sequence[str],
     value: str = "value",
     k: int = PSI_BUCKETS,
-    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """PSI per ``by`` group, each group's actual against the same group's baseline.
 
@@ -227,7 +230,7 @@ def compare_grouped(
     group present in the baseline or the actual sample.
     """
     by = list(by)
-    qe = quantile_edges(baseline, value, k, by, tiebreak)
+    qe = quantile_edges(baseline, value, k, by)
     q_arrays = qe.groupBy(*by).agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("_q"))
     b_stats = baseline.groupBy(*by).agg(F.min(value).alias("_bmin"), F.max(value).alias("_bmax"))
     a_stats = actual.groupBy(*by).agg(F.min(value).alias("_amin"), F.max(value).alias("_amax"))
@@ -273,7 +276,6 @@ def compare_many(
     keys: Sequence[str],
     value: str = "predictions",
     k: int = PSI_BUCKETS,
-    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """PSI of every ``keys`` group of ``actual`` against one common baseline.
 
@@ -284,7 +286,7 @@ def compare_many(
     """
     spark = baseline.sparkSession
     keys = list(keys)
-    raw = [r["edge"] for r in quantile_edges(baseline, value, k, (), tiebreak).orderBy("edge_no").collect()]
+    raw = [r["edge"] for r in quantile_edges(baseline, value, k).orderBy("edge_no").collect()]
     distinct = sorted(set(raw))
     rows = actual.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     if len(distinct) > 2:
@@ -306,7 +308,7 @@ def compare_many(
         cond = F.lit(True)
         for c in keys:
             cond = cond & (F.col(c) == F.lit(group[c]))
-        one = compare(baseline, actual.filter(cond), value, k, tiebreak)
+        one = compare(baseline, actual.filter(cond), value, k)
         psi = _scalar(one.summary, "psi", None)
         results.append(tuple(group[c] for c in keys) + (group["rows"], psi))
     schema = rows.schema.add("psi", "double")

@@ -102,7 +102,7 @@ def recall_by_decile(spark: SparkSession, base_dir: str, period: str = DEFAULT_L
 
 def quantile_edges(spark: SparkSession, base_dir: str, period: str = DEFAULT_LABELLED_PERIOD, version: int | None = None) -> DataFrame:
     """Distinct exact quantile edges of the baseline scores, numbered 1..m ascending."""
-    edges = dr.quantile_edges(baseline_scores(spark, base_dir), "predictions", PSI_BUCKETS, (), ("rec_id", "version_id"))
+    edges = dr.quantile_edges(baseline_scores(spark, base_dir), "predictions", PSI_BUCKETS)
     values = sorted({r["edge"] for r in edges.collect()})
     return spark.createDataFrame([(i + 1, e) for i, e in enumerate(values)], "edge_no int, edge double")
 
@@ -138,7 +138,6 @@ def _comparison(spark: SparkSession, base_dir: str, period: str, version: int |
         actual_scores(spark, base_dir, period, version),
         "predictions",
         PSI_BUCKETS,
-        ("rec_id", "version_id"),
     )
 
 
@@ -269,7 +268,7 @@ def psi_by_period(
     )
     lo, hi = baseline_periods
     baseline = scores.filter(F.col("partition").between(lo, hi))
-    out = dr.compare_many(baseline, scores, ["partition", "version_id"], "predictions", PSI_BUCKETS, ("rec_id", "version_id"))
+    out = dr.compare_many(baseline, scores, ["partition", "version_id"], "predictions", PSI_BUCKETS)
     return out.select("partition", "version_id", F.col("rows").cast("long"), F.col("psi").alias("psi_score"),
                       dr.psi_flag(F.col("psi")).alias("psi_flag"))
 
@@ -323,7 +322,7 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
     psi = dr.compare_grouped(
         common.select("partition", "rec_id", F.col("champion").alias("value")),
         common.select("partition", "rec_id", F.col("challenger").alias("value")),
-        ["partition"], "value", PSI_BUCKETS, ("rec_id",),
+        ["partition"], "value", PSI_BUCKETS,
     ).select("partition", F.col("psi").alias("psi_challenger_vs_champion"))
     return (
         pairs.join(counts, "partition")
@@ -361,7 +360,7 @@ def feature_psi(spark: SparkSession, base_dir: str, period: str = DEFAULT_SCORED
     values = _feature_values(lines).checkpoint(eager=True)
     baseline = values.filter(F.col("_side") == "baseline").drop("_side")
     actual = values.filter(F.col("_side") == "actual").drop("_side")
-    out = dr.compare_grouped(baseline, actual, ["feature"], "value", PSI_BUCKETS, ("rec_id",))
+    out = dr.compare_grouped(baseline, actual, ["feature"], "value", PSI_BUCKETS)
     return out.select("feature", "psi", dr.psi_flag(F.col("psi")).alias("psi_flag"))
 
 
@@ -382,8 +381,9 @@ def retrain_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
               ["rec_id", "version_id"])
         .withColumnRenamed("_p", "partition")
     )
-    psi = dr.compare_many(baseline_scores(spark, base_dir), actual, ["partition"], "predictions", PSI_BUCKETS,
-                          ("rec_id", "version_id")).select("partition", "psi")
+    psi = dr.compare_many(baseline_scores(spark, base_dir), actual, ["partition"], "predictions", PSI_BUCKETS).select(
+        "partition", "psi"
+    )
     has_files = period_files.select(F.col("_p").alias("partition")).distinct().withColumn("_ok", F.lit(True))
     name = F.concat(
         F.lit("scr_"), F.regexp_replace(F.lower(F.col("table_name")), " ", "_"), F.lit("_"), F.col("partition"), F.lit(".txt")

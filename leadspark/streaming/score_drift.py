@@ -25,7 +25,7 @@ def drift_by_period(scores: DataFrame, baseline_periods: tuple[str, str] = DRIFT
     lo, hi = baseline_periods
     scores = scores.select("rec_id", "version_id", "partition", F.col("predictions").cast("double").alias("predictions"))
     baseline = scores.filter(F.col("partition").between(lo, hi))
-    out = dr.compare_many(baseline, scores, ["partition", "version_id"], "predictions", PSI_BUCKETS, ("rec_id", "version_id"))
+    out = dr.compare_many(baseline, scores, ["partition", "version_id"], "predictions", PSI_BUCKETS)
     return out.select(
         "partition", "version_id", F.col("rows").cast("long"), F.col("psi").alias("psi_score"),
         dr.psi_flag(F.col("psi")).alias("psi_flag"),
