@@ -215,12 +215,12 @@ def monitoring_metrics(
 def write_monitoring(spark: SparkSession, metrics: DataFrame, labelled: DataFrame, out_dir: str) -> dict:
     """Writes the metrics as one JSON record (null fields kept) and, with labels, the decile table."""
     row = metrics.first().asDict()
-    metrics.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(
+    metrics.coalesce(1).write.option("ignoreNullFields", False).json(
         os.path.join(out_dir, "monitoring_metrics")
     )
     if row["labelled"]:
         table = cl.recall_by_decile(cl.decile_counts(cl.with_deciles(labelled)))
-        table.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "recall_by_decile"))
+        table.coalesce(1).write.option("header", True).csv(os.path.join(out_dir, "recall_by_decile"))
     return row
 
 

@@ -237,10 +237,10 @@ def write_training_sets(sets: DataFrame, out_dir: str) -> dict[str, str]:
         "model_inputs": os.path.join(out_dir, "model_inputs"),
         "business": os.path.join(out_dir, "business"),
     }
-    sets.select("rec_id", LABEL, "features", *ENTITY_INDICATORS, "split").write.mode("overwrite").partitionBy(
+    sets.select("rec_id", LABEL, "features", *ENTITY_INDICATORS, "split").write.partitionBy(
         "split"
     ).parquet(paths["model_inputs"])
-    sets.select("rec_id", *BUSINESS, "split").write.mode("overwrite").partitionBy("split").parquet(paths["business"])
+    sets.select("rec_id", *BUSINESS, "split").write.partitionBy("split").parquet(paths["business"])
     return paths
 
 
@@ -249,7 +249,7 @@ def prepare_training_sets(spark: SparkSession, base_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_output_dir(spark, "training_sets")
     sets = training_sets(spark, base_dir)
     staged = os.path.join(out_dir, "prepared")
-    sets.write.mode("overwrite").parquet(staged)
+    sets.write.parquet(staged)
     stored = spark.read.parquet(staged)
     write_training_sets(stored, out_dir)
     return stored
@@ -440,7 +440,7 @@ def validate_raw_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull())
     flagged = lines.select("rec_id", "file_id", F.explode(reasons).alias("reason"), F.col("copies").cast("long"))
     if out_dir:
-        flagged.write.mode("overwrite").partitionBy("reason").parquet(os.path.join(out_dir, "flagged_lines"))
+        flagged.write.partitionBy("reason").parquet(os.path.join(out_dir, "flagged_lines"))
         return spark.read.parquet(os.path.join(out_dir, "flagged_lines")).select("rec_id", "file_id", "reason", "copies")
     return flagged
 

@@ -141,6 +141,7 @@ def write_prioritised_lines(lines: DataFrame, path: str) -> None:
             "rec_id", *BUSINESS_TEXT[1:], "prob", "prob_frescura", "puntuacion_tlv", "grupo_ejec_tlv", "partition"
         )
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("partition")
         .parquet(path)
     )
@@ -156,7 +157,7 @@ def write_delivery_file(rows: DataFrame, path: str, single_file: bool = False) -
     if single_file:
         ordered = ordered.coalesce(1)
     (
-        ordered.write.mode("overwrite")
+        ordered.write.mode("errorifexists")
         .option("header", True)
         .option("sep", "|")
         .option("emptyValue", "")
@@ -173,7 +174,7 @@ def write_replicas(
     Returns, per destination, what it holds when read back: file name, data rows and header.
     """
     staged_path = os.path.join(out_dir, "staged_delivery")
-    rows.select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(staged_path)
+    rows.select(*DELIVERY_COLUMNS).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     report = []
     for destination in DELIVERY_DESTINATIONS:

@@ -8,6 +8,7 @@ def write(folder, name, text):
 
 
 def test_columns_match_by_header_name(spark, tmp_path):
+    # Tiny delivered files with reordered and missing columns, made up for the test.
     write(tmp_path, "hist_a.csv", "x,y\n1,2\n3,4\n")
     write(tmp_path, "hist_b.csv", "y,x\n20,10\n")
     write(tmp_path, "hist_c.csv", "x\n100\n")

@@ -12,6 +12,7 @@ def one_column(spark, values, name="s"):
 
 
 def test_feature_parsing_accepts_numbers_and_sentinels_the_rest(spark):
+    # Deliberately malformed texts, made up for the test.
     values = ["1e3", "", "None", "NaN", "abc", "1,5", "1d", "0x1p3", " 12 ", "inf", "-Infinity", ".5", "+2", None, "nan"]
     got = [r[0] for r in one_column(spark, values).select(fx.parsed_feature("s")).collect()]
     inf = float("inf")
