@@ -1,0 +1 @@
+"""Customer propensity scoring and campaign prioritisation on Spark."""

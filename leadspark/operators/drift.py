@@ -18,6 +18,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,12 +185,20 @@ def compare(
     Only the edges and the per-bin counts (at most k+1 rows per sample) reach the driver.
     """
     spark = baseline.sparkSession
-    _, edges = _collect_edges(baseline, actual, value, k, quantiles)
-    if not edges:
-        edges = [0.0, 0.0]
-    lit_edges = _literal_edges(edges)
-    expected = {r["bin_no"]: r["n"] for r in _counts(baseline, value, lit_edges, (), "n").collect()}
-    observed = {r["bin_no"]: r["n"] for r in _counts(actual, value, lit_edges, (), "n").collect()}
+    # Each sample is read twice (edges, then bin counts); both results end up on the driver,
+    # so the cached samples are released before returning.
+    baseline = baseline.select(value).persist(StorageLevel.MEMORY_AND_DISK)
+    actual = actual.select(value).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, edges = _collect_edges(baseline, actual, value, k, quantiles)
+        if not edges:
+            edges = [0.0, 0.0]
+        lit_edges = _literal_edges(edges)
+        expected = {r["bin_no"]: r["n"] for r in _counts(baseline, value, lit_edges, (), "n").collect()}
+        observed = {r["bin_no"]: r["n"] for r in _counts(actual, value, lit_edges, (), "n").collect()}
+    finally:
+        baseline.unpersist()
+        actual.unpersist()
     m = len(edges)
     e_counts = [int(expected.get(b, 0)) for b in range(1, m)]
     a_counts = [int(observed.get(b, 0)) for b in range(1, m)]
