@@ -304,6 +304,7 @@ def compare_many(
         actual_c = _counts(actual, value, edges, keys, "actual_count").filter(F.col("bin_no").isNotNull())
         # One row per group and bin; both counts are small.
         grid = rows.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(len(distinct) - 1))).alias("bin_no"))
+        # At most k bins of baseline counts.
         counted = (
             grid.join(F.broadcast(expected), "bin_no", "left")
             .join(actual_c, keys + ["bin_no"], "left")

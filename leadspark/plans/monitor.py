@@ -371,10 +371,11 @@ def retrain_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     requested = requests.select(F.col("partition").alias("_p")).distinct()
     period_files = files.join(requested, "_p")
     base = read_table(spark, base_dir, "campaign_base")
-    lines = base.join(F.broadcast(period_files), "file_id").select("rec_id", "_p").dropDuplicates(["rec_id", "_p"])
+    lines = attach_side(base, period_files, period_files.count()).select("rec_id", "_p").dropDuplicates(["rec_id", "_p"])
     scores = read_table(spark, base_dir, "period_scores")
     champions = scores.join(requested, scores.partition == requested._p).groupBy("_p").agg(
         F.min("version_id").alias("version_id"))
+    # One champion row per requested period.
     actual = (
         lines.join(F.broadcast(champions), "_p")
         .join(scores.select("rec_id", "version_id", F.col("predictions").cast("double").alias("predictions")),

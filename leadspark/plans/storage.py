@@ -100,6 +100,7 @@ def load_incremental(
             break
         batch = order[start:start + files_per_batch]
         batch_files = files.filter(F.col("file_id").isin(batch)).drop("delivered_at")
+        # At most files_per_batch manifest rows.
         lines = base.join(F.broadcast(batch_files), "file_id").dropDuplicates(["rec_id"])
         staged_lines(lines).withColumn("period", F.col("file_partition")).write.mode("overwrite").options(
             **DYNAMIC
