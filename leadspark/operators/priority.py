@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,18 +132,6 @@ def delivery_file_name(table_name: str, period: str) -> str:
     return f"scr_{table_name.lower().replace(' ', '_')}_{period}.txt"
 
 
-__all__ = [
-    "GROUP_COUNT",
-    "best_per_customer",
-    "delivery_file_name",
-    "delivery_rows",
-    "group_of_rank",
-    "replica_columns",
-    "tlv_ranks",
-    "with_contact_order",
-    "with_groups",
-    "with_tlv",
-]
 
 
 def sketch_groups(
@@ -157,8 +146,6 @@ def sketch_groups(
     is still split by ``key``). Lines without a TLV get a null group. Returns the input columns
     plus ``grupo_ejec_tlv``.
     """
-    from pyspark.ml.feature import Bucketizer
-
     spark = scored.sparkSession
     has = scored.filter(F.col("puntuacion_tlv").isNotNull())
     qs = [i / resolution for i in range(1, resolution)]
@@ -192,3 +179,18 @@ def sketch_groups(
     missing = scored.filter(F.col("puntuacion_tlv").isNull()).withColumn("grupo_ejec_tlv", F.lit(None).cast("int"))
     cols = scored.columns + ["grupo_ejec_tlv"]
     return direct.select(*cols).unionByName(exact.select(*cols)).unionByName(missing.select(*cols))
+
+
+__all__ = [
+    "GROUP_COUNT",
+    "best_per_customer",
+    "delivery_file_name",
+    "delivery_rows",
+    "group_of_rank",
+    "replica_columns",
+    "sketch_groups",
+    "tlv_ranks",
+    "with_contact_order",
+    "with_groups",
+    "with_tlv",
+]
