@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadspark.llm import minhash_dedup
+from leadspark.llm import bpe, chat_format, embedding_dedup, line_dedup, minhash_dedup, sharding
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,57 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are near copies, by two-word shingles, and which one of each group to keep."""
     return minhash_dedup.near_duplicates(table(spark, base_dir, "documents"), shingle_words=2, percent=80)
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document once lines found in ten documents or more are gone."""
+    kept = line_dedup.drop_repeated_lines(table(spark, base_dir, "documents"), least_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts of all documents, and digests that prove ids and decoded texts."""
+    coded = bpe.encode_and_decode(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in random order over 16 shards whose row counts differ by one at most."""
+    sharded = sharding.shuffle_into_shards(table(spark, base_dir, "documents").select("doc_id", "text"), shards=16)
+    return sharded.select(
+        "doc_id",
+        sharding.text_bytes().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format all conversations for training and read their turns and learned text back."""
+    formatted = chat_format.format_conversations(chat_format.thread_replies(conversations))
+    turns, learned = F.col("turns"), F.col("learned")
+    return (
+        formatted.withColumn("turns", chat_format.read_turns(F.col("formatted")))
+        .withColumn("learned", chat_format.learned_text(F.col("formatted"), F.col("loss_spans")))
+        .select(
+            "conv_id",
+            F.size(turns).cast("long").alias("n_turns"),
+            F.sha2(F.array_join(F.transform(turns, lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
+            F.length(learned).cast("long").alias("loss_chars"),
+            F.sha2(learned, 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which embeddings of a label nearly coincide, and which one of each group to keep."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, base_dir, "embeddings"), least_cosine=0.93)
