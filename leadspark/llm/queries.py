@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.llm import bpe, chat_format, embedding_dedup, line_dedup, minhash_dedup, sharding
+from leadspark.llm import (
+    bpe,
+    chat_format,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    minhash_dedup,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -69,3 +80,40 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which embeddings of a label nearly coincide, and which one of each group to keep."""
     return embedding_dedup.near_duplicate_vectors(table(spark, base_dir, "embeddings"), least_cosine=0.93)
+
+
+def _id_remainder(column: str, parts: int):
+    """A stable split of ids into ``parts`` folds."""
+    return F.crc32(F.col(column).cast("string")) % parts
+
+
+def languages_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document; a quarter of them is never learned from."""
+    return language_id.identify_languages(table(spark, base_dir, "documents"), learn=_id_remainder("doc_id", 4) != 2)
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in each document: counts and places by kind."""
+    found = secret_scan.find_secrets(table(spark, base_dir, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(secrets):
+        return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    known = F.filter("secrets", lambda x: x["kind"] != "inferred")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def toxicity_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of the labels is never learned from."""
+    docs = table(spark, base_dir, "documents")
+    learned = toxicity.learning_rows(docs, table(spark, base_dir, "labels"), learn=_id_remainder("doc_id", 3) != 1)
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), learned)
+    return scored.select("doc_id", (_id_remainder("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_items_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, with up to five edits per hundred characters."""
+    return decontamination.find_benchmark_items(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), edit_percent=5)
