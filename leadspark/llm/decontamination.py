@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -65,7 +66,8 @@ class ItemFinder:
         self.automaton = ahocorasick.Automaton()
         for piece, places in where.items():
             self.automaton.add_word(piece, (len(piece), places))
-        self.automaton.make_automaton()
+        if where:
+            self.automaton.make_automaton()
 
     def _distance(self, n: int, text: str) -> tuple[int, int]:
         item = self.items[n][1]
@@ -80,7 +82,7 @@ class ItemFinder:
         """Item id, fewest edits and end (in the normalised text) of each item that occurs."""
         text = normalise(text)
         starts = defaultdict(set)
-        for last, (length, places) in self.automaton.iter(text):
+        for last, (length, places) in self.automaton.iter(text) if self.items else ():
             for n, offset in places:
                 starts[n].add(last + 1 - length - offset)
         for n, some in starts.items():
@@ -101,16 +103,22 @@ class ItemFinder:
                 yield key, *best
 
 
-_finder: tuple[object, ItemFinder] | None = None
+#: The block of items this worker process looked for last.
+_finders: dict[object, ItemFinder] = {}
+
+
+def _finder(shared) -> ItemFinder:
+    items, edit_percent = shared.value
+    key = (tuple(items), edit_percent)
+    if key not in _finders:
+        _finders.clear()
+        _finders[key] = ItemFinder(items, edit_percent)
+    return _finders[key]
 
 
 def _look(shared):
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        global _finder
-        items, edit_percent = shared.value
-        if _finder is None or _finder[0] != (items, edit_percent):
-            _finder = (items, edit_percent), ItemFinder(items, edit_percent)
-        find = _finder[1].find
+        find = _finder(shared).find
         for batch in batches:
             found = [(k, *x) for at in range(0, batch.num_rows, 500) for k, text in enumerate(batch.column(1).slice(at, 500).to_pylist(), at) for x in find(text)]
             owners = batch.column(0).take(pa.array([x[0] for x in found], pa.int64()))
@@ -120,6 +128,26 @@ def _look(shared):
     return look
 
 
+def _screen(shared):
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = _finder(shared).find
+        for batch in batches:
+            clean = [next(find(text), None) is None for at in range(0, batch.num_rows, 500) for text in batch.column(0).slice(at, 500).to_pylist()]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return screen
+
+
+def _item_blocks(items: DataFrame, item_column: str, item_text: str, edit_percent: int):
+    """The items in broadcast blocks of bounded size; there is one block at least."""
+    items = items.select(F.col(item_column).cast("long").alias("k"), F.col(item_text).alias("t")).where("t is not null").distinct()
+    blocks = 1 + (items.agg(F.sum(F.length("t"))).first()[0] or 0) // BLOCK_CHARS
+    for block in range(blocks):
+        some = items.where(F.pmod(F.xxhash64("k", "t"), F.lit(blocks)) == block).collect()
+        held = sorted(((x.k, normalise(x.t)) for x in some if normalise(x.t)), key=lambda x: (x[0] is None, x[0] or 0, x[1]))
+        yield items.sparkSession.sparkContext.broadcast((held, edit_percent))
+
+
 def find_benchmark_items(
     docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text", edit_percent: int = 5
 ) -> DataFrame:
@@ -130,16 +158,18 @@ def find_benchmark_items(
     ``docs`` and each item. Items without text match nothing, nor do null or empty documents; rows
     with null ids are looked at like others. Items are taken in blocks of bounded size.
     """
-    spark = docs.sparkSession
-    items = items.select(F.col(item_column).cast("long").alias("k"), F.col(item_text).alias("t")).where("trim(t) != ''").distinct()
-    total = items.agg(F.sum(F.length("t"))).first()[0] or 0
-    blocks = 1 + total // BLOCK_CHARS
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = None
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("k", "t"), F.lit(blocks)) == block).collect()
-        held = sorted({(x.k if x.k is not None else -1, normalise(x.t)) for x in some} - {(x.k if x.k is not None else -1, "") for x in some})
-        shared = spark.sparkContext.broadcast((held, edit_percent))
-        part = texts.mapInArrow(_look(shared), f"id {texts.schema['id'].dataType.simpleString()}, item_id long, edits int, ends_at long")
-        found = part if found is None else found.unionAll(part)
-    return found.withColumnRenamed("id", id_column)
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, item_id long, edits int, ends_at long"
+    found = [texts.mapInArrow(_look(x), schema) for x in _item_blocks(items, item_column, item_text, edit_percent)]
+    return reduce(DataFrame.unionAll, found).withColumnRenamed("id", id_column)
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text: str = "text", edit_percent: int = 5
+) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item, as :func:`find_benchmark_items` finds them."""
+    row = F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in docs.columns))
+    packed = docs.select(F.col(text_column).alias("text"), row.alias("row"))
+    for shared in _item_blocks(items, item_column, item_text, edit_percent):
+        packed = packed.mapInArrow(_screen(shared), packed.schema)
+    return packed.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
-Voters say "toxic" when a text holds a term of their lexicon or matches their pattern. Lexicons are
-mined from labelled texts: words and word beginnings that set toxic texts apart. A generative model
+Voters say "toxic" when a text holds a word of their lexicon or matches their pattern. Lexicons are
+mined from labelled texts: words, or all words with one beginning, that set toxic texts apart. A generative model
 estimates each voter's hit rates and how far voters repeat each other, and turns votes into posterior
 labels. A linear classifier over the terms and patterns is trained on these posteriors.
 """
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from leadspark.session import ensure_checkpoint_dir
 
-#: Labelled rows that are learned from, terms that the lexicons hold in all, and lexicons.
-LEARNING_ROWS, TERMS, LEXICONS = 20_000, 1024, 32
-#: Toxic texts that must hold a term, at least.
-LEAST_TOXIC = 3
+#: Labelled rows that are learned from, lexicons at most, and lexicons that make a toxic text explained.
+LEARNING_ROWS, TERMS, TERMS_PER_TEXT = 20_000, 256, 4
+#: Share of toxic texts among those that hold a term of a lexicon, at least.
+LEAST_SHARE = 0.6
 _WORD = re.compile(r"[^\W\d_]+")
 PATTERNS = tuple(
     re.compile(x, re.I)
@@ -62,6 +62,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def without_longer(found: list[str]) -> list[str]:
+    """Leave out terms that a found beginning covers, in the same order."""
+    starts = {x for x in found if x.endswith("*")}
+    return [x for x in found if not any(x[:k] + "*" in starts for k in range(4, len(x) + (x[-1] != "*") - (x[-1] == "*")))]
+
+
 def features(text: str | None, places: dict[str, int]) -> list[int]:
     """Places of the known terms that a text holds, then those of the patterns that it matches."""
     get = places.get
@@ -69,24 +75,47 @@ def features(text: str | None, places: dict[str, int]) -> list[int]:
     return sorted(found) + [len(places) + k for k, x in enumerate(PATTERNS) if x.search(text or "")]
 
 
-def label_posteriors(votes: np.ndarray, share: float, rounds: int = 50) -> np.ndarray:
+def covering_terms(rows: list[list[int]], toxic: np.ndarray, size: int) -> list[int]:
+    """The first of ``size`` ranked terms, without those whose toxic texts all hold enough better ones.
+
+    Copies of one toxic text would else make a term of each of its words.
+    """
+    holders: dict[int, list[int]] = {k: [] for k in range(size)}
+    for row, found in enumerate(rows):
+        for place in found if toxic[row] else ():
+            if place < size:
+                holders[place].append(row)
+    covered, chosen = np.zeros(len(rows), int), []
+    for place, some in holders.items():
+        if (covered[some] < TERMS_PER_TEXT).sum() > 0.3 * len(some):
+            covered[some] += 1
+            chosen.append(place)
+    return chosen
+
+
+def _log_odds(chance):
+    return np.log(chance / (1 - chance))
+
+
+def label_posteriors(votes: np.ndarray, given: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Chance that each row is toxic, by a generative model of the voters.
 
-    ``votes`` is 1 where a voter says toxic. Expectation and maximisation alternate between the rows'
-    posteriors and each voter's hit rates on either side, starting from ``share`` toxic rows. Voters
-    that agree beyond what the labels explain count for less.
+    ``votes`` is 1 where a voter says toxic and 0 where it abstains: a lexicon says nothing about
+    texts in other languages. The ``given`` labels vote on either side, and are the start. Expectation
+    and maximisation alternate between the rows' posteriors and the voters' accuracies. Voters that
+    agree beyond what the posteriors explain count for less.
     """
-    some = votes.sum(axis=1)
-    posterior = np.clip(some / max(1, np.quantile(some[some > 0], 0.5)) if some.any() else some, 0.01, 0.95).astype(float)
-    weight = np.ones(votes.shape[1])
+    share = min(max(given.mean(), 1e-3), 0.5)
+    posterior = np.where(given > 0, 0.9, 0.02)
+    labels = np.column_stack((given, 1 - given))
     for _ in range(rounds):
-        hit = (posterior @ votes + 0.5) / (posterior.sum() + 1)
-        false = np.minimum(((1 - posterior) @ votes + 0.05) / ((1 - posterior).sum() + 1), hit * 0.9)
-        left = votes - posterior[:, None] * hit - (1 - posterior)[:, None] * false
+        left = votes - np.outer(posterior, (posterior @ votes) / posterior.sum())
         scale = np.sqrt((left**2).sum(axis=0)) + 1e-9
         together = np.clip(left.T @ left / np.outer(scale, scale), 0, 1)
-        weight = 1 / np.maximum(1, together.sum(axis=1))
-        odds = math.log(share / (1 - share)) + votes @ (weight * np.log(hit / false)) + (1 - votes) @ (weight * np.log((1 - hit) / (1 - false)))
+        weight = np.append(1 / np.maximum(1, together.sum(axis=1)), (1, 1))
+        every = np.column_stack((votes, labels))
+        accuracy = np.clip((posterior @ every + 2 * share) / (every.sum(axis=0) + 2), 0.005, 0.995)
+        odds = _log_odds(share) + every @ (weight * (_log_odds(accuracy) - _log_odds(share)))
         new = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(new - posterior).max() < 1e-6:
             break
@@ -94,7 +123,7 @@ def label_posteriors(votes: np.ndarray, share: float, rounds: int = 50) -> np.nd
     return posterior
 
 
-def fit_linear(rows: list[list[int]], posterior: np.ndarray, size: int, rounds: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_linear(rows: list[list[int]], posterior: np.ndarray, size: int, rounds: int = 2000, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
     """Logistic regression on rows of present features, with soft labels and adaptive steps."""
     owners, flat = np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.array([k for x in rows for k in x], np.int64)
     weights, moment = np.zeros(size + 1), np.zeros(size + 1)
@@ -103,7 +132,7 @@ def fit_linear(rows: list[list[int]], posterior: np.ndarray, size: int, rounds:
         error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - posterior
         slope = np.append(np.bincount(flat, error[owners], size), error.sum()) / len(rows) + penalty * np.append(weights[:-1], 0)
         moment += slope**2
-        weights -= 0.5 * slope / (np.sqrt(moment) + 1e-9)
+        weights -= slope / (np.sqrt(moment) + 1e-9)
     return weights[:-1], float(weights[-1])
 
 
@@ -111,7 +140,7 @@ def _features(shared):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [features(x, shared.value) for x in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["features"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1).cast(pa.int32())], names=["features", "toxic"])
 
     return find
 
@@ -137,20 +166,25 @@ def train(labelled: DataFrame, rows: int = LEARNING_ROWS) -> tuple[dict[str, int
     n, toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
         return {}, [4.0] * len(PATTERNS), -3.0
-    counted = chosen.mapInArrow(_count_terms, "term string, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    rate = F.lit(float(toxic / n))
-    gain = F.col("toxic") * F.log((F.col("toxic") / (F.col("n") + 0.5)) / rate)
-    telling = counted.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") > 0.6 * F.col("n"))).orderBy(gain.desc(), "term").limit(TERMS)
-    mined = [x.term for x in telling.select("term").collect()]
+    counted = chosen.mapInArrow(_count_terms, "term string, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).checkpoint()
+    # A term tells toxic texts apart if chance would hardly give any of the terms so many of them.
+    own, rate = F.col("toxic") / F.col("n"), toxic / n
+    gain = F.col("toxic") * F.log(own / rate) + (F.col("n") - F.col("toxic")) * F.log(F.greatest(1 - own, F.lit(1e-9)) / (1 - rate))
+    among = math.log(max(2, counted.count()))
+    telling = counted.where((F.col("toxic") > LEAST_SHARE * F.col("n")) & (gain > among)).orderBy(gain.desc(), "term").limit(16 * TERMS)
+    mined = without_longer([x.term for x in telling.select("term").collect()])
     places = {x: k for k, x in enumerate(mined)}
-    found = [x.features for x in chosen.mapInArrow(_features(spark.sparkContext.broadcast(places)), "features array<int>").collect()]
-    size = len(mined) + len(PATTERNS)
-    votes = np.zeros((len(found), LEXICONS + len(PATTERNS)))
+    given = chosen.mapInArrow(_features(spark.sparkContext.broadcast(places)), "features array<int>, toxic int").collect()
+    found = [x.features for x in given]
+    labels = np.array([x.toxic for x in given])
+    kept = covering_terms(found, labels, len(mined))[:TERMS]
+    columns = {old: new for new, old in enumerate([*kept, *range(len(mined), len(mined) + len(PATTERNS))])}
+    found = [[columns[k] for k in row if k in columns] for row in found]
+    votes = np.zeros((len(found), len(columns)))
     for k, row in enumerate(found):
-        for place in row:
-            votes[k, place % LEXICONS if place < len(mined) else LEXICONS + place - len(mined)] = 1
-    posterior = label_posteriors(votes, toxic / n)
-    weights, bias = fit_linear(found, posterior, size)
+        votes[k, row] = 1
+    weights, bias = fit_linear(found, label_posteriors(votes, labels), len(columns))
+    places = {mined[k]: columns[k] for k in kept}
     return places, weights.tolist(), bias
 
 
