@@ -230,7 +230,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .where(estimated_similarity("own", "led") >= _least_estimate(percent / 100))
         .select("leader", "id")
     )
-    unique_texts = texts.where("id is not null").groupBy("id").agg(F.max("text").alias("text")) if _repeats_ids(signed) else texts
+    # The texts that share a bucket, set aside once: most documents share none.
+    compared = members.select("id").unionAll(members.select("leader")).distinct()
+    unique_texts = texts.join(compared, "id", "left_semi")
+    if _repeats_ids(signed):
+        unique_texts = unique_texts.groupBy("id").agg(F.max("text").alias("text"))
+    unique_texts = unique_texts.checkpoint()
     links = (
         hopeful.join(unique_texts, "id")
         .join(unique_texts.selectExpr("id leader", "text led"), "leader")
