@@ -71,7 +71,7 @@ def best_paths(messages: DataFrame, tree: str, score: str | None = None, branche
     for k, step in enumerate(steps[:-1]):
         up = path.join(step.where("up is not null").select("tree", "message", "up"), ["tree", "message"])
         path = path.unionByName(up.selectExpr("tree", "leaf", "up message", f"place - {2**k} place"))
-        path = path.checkpoint() if k % 3 == 2 else path
+        path = path.checkpoint()
     return path.withColumnRenamed("tree", tree)
 
 

@@ -155,14 +155,14 @@ def _score(shared):
     return score
 
 
-def train(labelled: DataFrame, rows: int = LEARNING_ROWS) -> tuple[dict[str, int], list[float], float]:
-    """Places of the terms, their weights, and the bias, from at most ``rows`` labelled rows.
+def train(labelled: DataFrame) -> tuple[dict[str, int], list[float], float]:
+    """Places of the terms, their weights, and the bias, from ``text`` and ``toxic`` of all given rows.
 
-    ``labelled`` holds ``id``, ``text`` and ``toxic``. Rows are chosen by a hash of their id. Without
-    toxic or without harmless rows nothing can be learned from them, and the patterns alone count.
+    Without toxic or without harmless rows nothing can be learned from them, and the patterns alone count.
     """
     spark = labelled.sparkSession
-    chosen = labelled.where("toxic is not null and text is not null").orderBy(F.xxhash64("id"), "id").limit(rows).select("text", "toxic").repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    ensure_checkpoint_dir(spark)
+    chosen = labelled.where("toxic is not null and text is not null").select("text", "toxic").checkpoint()
     n, toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
         return {}, [4.0] * len(PATTERNS), -3.0
@@ -188,15 +188,14 @@ def train(labelled: DataFrame, rows: int = LEARNING_ROWS) -> tuple[dict[str, int
     return places, weights.tolist(), bias
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "text", rows: int = LEARNING_ROWS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1, higher: more likely toxic) to each row of ``docs``, from its whole text alone.
 
-    ``labelled`` holds the learning rows: ``id``, ``text`` and ``toxic`` (1 or 0; null rows are left
-    out). Null and empty texts get the score of a text without any telling term. An own column named
-    ``score`` is replaced.
+    ``labelled`` holds the rows to learn from, a bounded number (see :func:`learning_rows`): ``text`` and
+    ``toxic`` (1 or 0; null rows are left out). Null and empty texts get the score of a text without any
+    telling term. An own column named ``score`` is replaced.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(train(labelled, rows))
+    shared = docs.sparkSession.sparkContext.broadcast(train(labelled))
     columns = [c for c in docs.columns if c != "score"]
     row = F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in columns))
     packed = docs.select(F.col(text_column).alias("text"), row.alias("row"))
@@ -204,7 +203,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "tex
     return scored.select(*(F.col("row").getField(c).alias(c) for c in columns), "score")
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The labelled texts where ``learn``, a condition on the id, holds."""
-    own = labels.where(learn).select(F.col(id_column).alias("id"), "toxic").where("id is not null")
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(own, "id")
+def learning_rows(
+    docs: DataFrame, labels: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", rows: int = LEARNING_ROWS
+) -> DataFrame:
+    """Texts and labels of at most ``rows`` labelled documents for which ``learn``, a condition on the id, holds.
+
+    A hash of the id chooses them. Only their ids are broadcast, so no text is shuffled.
+    """
+    own = labels.where(learn).select(F.col(id_column).alias("id"), "toxic").where("id is not null and toxic is not null")
+    chosen = own.orderBy(F.xxhash64("id"), "id").limit(rows)
+    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
