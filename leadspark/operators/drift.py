@@ -75,7 +75,9 @@ def quantile_edges(
     picked = cum.join(points, covers).select(*by, "_p", F.col(value).alias("_v"))
     lo = picked.select(*by, F.col("_p").alias("_lo"), F.col("_v").alias("_lo_v"))
     hi = picked.select(*by, F.col("_p").alias("_hi"), F.col("_v").alias("_hi_v"))
-    edge = F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac")
+    # Equal neighbours may both be infinite, and their difference is then not a number.
+    between = F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac")
+    edge = F.when(F.col("_lo_v") == F.col("_hi_v"), F.col("_lo_v")).otherwise(between)
     return (
         wanted.join(lo, by + ["_lo"])
         .join(hi, by + ["_hi"])

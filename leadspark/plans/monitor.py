@@ -325,11 +325,11 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
         ["partition"], "value", PSI_BUCKETS,
     ).select("partition", F.col("psi").alias("psi_challenger_vs_champion"))
     return (
-        pairs.join(counts, "partition")
+        pairs.join(counts, "partition", "left")
         .join(auc_a, "partition", "left")
         .join(auc_b, "partition", "left")
         .join(psi, "partition", "left")
-        .select("partition", "champion_version", "challenger_version", F.col("common_lines").cast("long"),
+        .select("partition", "champion_version", "challenger_version", F.coalesce("common_lines", F.lit(0)).cast("long").alias("common_lines"),
                 "champion_auc", "challenger_auc", "psi_challenger_vs_champion")
     )
 

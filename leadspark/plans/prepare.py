@@ -238,7 +238,7 @@ def write_training_sets(sets: DataFrame, out_dir: str) -> dict[str, str]:
         "model_inputs": os.path.join(out_dir, "model_inputs"),
         "business": os.path.join(out_dir, "business"),
     }
-    sets.select("rec_id", LABEL, "features", *ENTITY_INDICATORS, "split").write.partitionBy(
+    sets.select(LABEL, "rec_id", "features", *ENTITY_INDICATORS, "split").write.partitionBy(
         "split"
     ).parquet(paths["model_inputs"])
     sets.select("rec_id", *BUSINESS, "split").write.partitionBy("split").parquet(paths["business"])
@@ -412,8 +412,8 @@ def validate_raw_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     """One row per line and broken input rule, with the times the line appears.
 
     Rules: repeated export, misfiled period, missing customer key, training line without a
-    label and an amount at or below -1. With ``out_dir`` the flagged lines are written there,
-    apart from the staged lines.
+    label and an amount at or below -1. The flagged lines are written under ``out_dir`` (a fresh
+    folder by default), apart from the staged lines.
     """
     base = read_table(spark, base_dir, "campaign_base")
     per_line = base.groupBy("rec_id").agg(
@@ -436,10 +436,9 @@ def validate_raw_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull())
     flagged = lines.select("rec_id", "file_id", F.explode(reasons).alias("reason"), F.col("copies").cast("long"))
-    if out_dir:
-        flagged.write.partitionBy("reason").parquet(os.path.join(out_dir, "flagged_lines"))
-        return spark.read.parquet(os.path.join(out_dir, "flagged_lines")).select("rec_id", "file_id", "reason", "copies")
-    return flagged
+    path = os.path.join(out_dir or fresh_output_dir(spark, "validate"), "flagged_lines")
+    flagged.write.partitionBy("reason").parquet(path)
+    return spark.read.schema(flagged.schema).parquet(path).select("rec_id", "file_id", "reason", "copies")
 
 
 def feature_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:

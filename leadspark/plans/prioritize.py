@@ -127,22 +127,28 @@ def delivery(
     run_date: dt.date | str | None,
     scores: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """(prioritised lines, delivery rows) of a period."""
+    """(prioritised lines, delivery rows) of a period; fails when any of its lines has no score or several."""
+    # Lines without an amount get no TLV, so ranking alone would never look at their scores.
+    scored_lines(spark, base_dir, period, version, scores).agg(F.max("prob")).first()
     lines = prioritised_lines(spark, base_dir, period, version, scores=scores)
     keep = ["rec_id", "partition", "key_value", "codunicocli", "prob", "monto", "puntuacion_tlv", "grupo_ejec_tlv"]
     rows = pr.delivery_rows(lines.select(*keep), table_name, run_date)
     return lines, rows
 
 
-def write_prioritised_lines(lines: DataFrame, path: str) -> None:
-    """Every prioritised line with prob, freshness, TLV and group, partitioned by period."""
+def write_prioritised_lines(lines: DataFrame, path: str, period: str) -> None:
+    """Every prioritised line with prob, freshness, TLV and group, replacing the scored period's slice.
+
+    A few lines carry another month in ``partition``; they stay with the period that scored them.
+    """
     (
         lines.select(
-            "rec_id", *BUSINESS_TEXT[1:], "prob", "prob_frescura", "puntuacion_tlv", "grupo_ejec_tlv", "partition"
+            "rec_id", *BUSINESS_TEXT[1:], "prob", "prob_frescura", "puntuacion_tlv", "grupo_ejec_tlv", "partition",
+            F.lit(period).alias("scored_period"),
         )
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("partition")
+        .partitionBy("scored_period")
         .parquet(path)
     )
 
@@ -173,7 +179,7 @@ def write_replicas(
 
     Returns, per destination, what it holds when read back: file name, data rows and header.
     """
-    staged_path = os.path.join(out_dir, "staged_delivery")
+    staged_path = os.path.join(out_dir, "staged_delivery", file_name)
     rows.select(*DELIVERY_COLUMNS).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     report = []
@@ -203,9 +209,10 @@ def prioritize_period(
     """
     out_dir = out_dir or fresh_output_dir(spark, "prioritize")
     lines, rows = delivery(spark, base_dir, period, version, table_name, run_date, scores)
-    write_prioritised_lines(lines, os.path.join(out_dir, "tlv_output"))
-    write_replicas(spark, rows, out_dir, pr.delivery_file_name(table_name, period))
-    return spark.read.parquet(os.path.join(out_dir, "staged_delivery"))
+    write_prioritised_lines(lines, os.path.join(out_dir, "tlv_output"), period)
+    file_name = pr.delivery_file_name(table_name, period)
+    write_replicas(spark, rows, out_dir, file_name)
+    return spark.read.parquet(os.path.join(out_dir, "staged_delivery", file_name))
 
 
 def write_replica(

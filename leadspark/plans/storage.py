@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadspark.config import FEATURES, LABEL, TEXT_COLUMNS
 from leadspark.functions import features as fx
-from leadspark.session import fresh_output_dir
+from leadspark.session import fresh_output_dir, path_exists
 from leadspark.sources.tables import read_table
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -65,10 +65,7 @@ def staged_lines(lines: DataFrame) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def load_incremental(
