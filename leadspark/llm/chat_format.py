@@ -54,22 +54,25 @@ def best_paths(messages: DataFrame, tree: str, score: str | None = None, branche
     step = nodes.join(present, ["tree", "answers"], "left").select(
         "tree", "message", F.when(F.col("there"), F.col("answers")).alias("up"), F.lit(1).cast("long").alias("depth"), F.col("score").alias("total")
     )
-    steps = [step.checkpoint()]
-    while not steps[-1].where("up is not null").isEmpty():
-        above = steps[-1].selectExpr("tree", "message up", "up further", "depth more", "total added")
-        steps.append(
-            steps[-1]
-            .join(above, ["tree", "up"], "left")
-            .selectExpr("tree", "message", "further up", "depth + coalesce(more, 0) depth", "total + coalesce(added, 0) total")
+    step = step.checkpoint()
+    answered = step.where("up is not null").selectExpr("tree", "up message").distinct()
+    # Messages whose stretch has reached the root are settled and join no further.
+    settled, rising, steps = step.where("up is null"), step.where("up is not null"), []
+    while not rising.isEmpty():
+        steps.append(rising)
+        above = settled.unionAll(rising).selectExpr("tree", "message up", "up further", "depth more", "total added")
+        step = (
+            rising.join(above, ["tree", "up"])
+            .selectExpr("tree", "message", "further up", "depth + more depth", "total + added total")
             .checkpoint()
         )
-    answered = steps[0].where("up is not null").selectExpr("tree", "up message").distinct()
-    leaves = steps[-1].join(answered, ["tree", "message"], "left_anti")
+        settled, rising = settled.unionAll(step.where("up is null")), step.where("up is not null")
+    leaves = settled.join(answered, ["tree", "message"], "left_anti")
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), F.desc("depth"), "message")
     path = leaves.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= branches).selectExpr("tree", "message leaf", "message", "depth place")
     # Each join adds the messages 2^k above those found so far, so every message is met once.
-    for k, step in enumerate(steps[:-1]):
-        up = path.join(step.where("up is not null").select("tree", "message", "up"), ["tree", "message"])
+    for k, step in enumerate(steps):
+        up = path.join(step.select("tree", "message", "up"), ["tree", "message"])
         path = path.unionByName(up.selectExpr("tree", "leaf", "up message", f"place - {2**k} place"))
         path = path.checkpoint()
     return path.withColumnRenamed("tree", tree)
