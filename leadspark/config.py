@@ -123,6 +123,7 @@ CUSTOMER_CODE_WIDTH = 10
 # Default run parameters.
 DEFAULT_SCORED_PERIOD = "202612"
 DEFAULT_LABELLED_PERIOD = "202611"
+DEFAULT_LAST_TRAINING_MONTH = "202606"
 DRIFT_BASELINE_PERIODS = ("202501", "202603")
 MODEL_NAME = "extrac"
 ML_NAME = "gbt"

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from leadspark.config import PSI_ALERT, PSI_BUCKETS, PSI_SHARE_FLOOR, PSI_WARN
 from leadspark.operators.ranking import running_totals
+from leadspark.session import ensure_checkpoint_dir
 
 
 def psi_flag(psi: Column) -> Column:
@@ -42,6 +43,7 @@ def quantile_edges(
     k: int = PSI_BUCKETS,
     by: Sequence[str] = (),
     buckets: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """The k+1 exact quantile edges of ``value`` per ``by`` group, before duplicates are removed.
 
@@ -50,10 +52,12 @@ def quantile_edges(
     integer arithmetic. The sample is first reduced to distinct values with their counts (tied
     values collapse map-side), an exact prefix sum of the counts gives each distinct value the
     range of positions it covers, and only the values covering a wanted position are kept.
-    Returns ``by..., edge_no (0..k), q, edge``.
+    ``count`` names a column that says how often a row's value occurs, for samples that are
+    already counted. Returns ``by..., edge_no (0..k), q, edge``.
     """
     by = list(by)
-    distinct = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    occurrences = F.count(F.lit(1)) if count is None else F.sum(count)
+    distinct = values.groupBy(*by, value).agg(occurrences.alias("_c"))
     order = [F.col(c).asc() for c in by] + [F.col(value).asc()]
     cum = running_totals(distinct, order, {"_upto": F.col("_c")}, buckets=buckets)
     stats = cum.groupBy(*by).agg(F.min(F.col("_upto") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
@@ -223,9 +227,49 @@ def compare(
     return Comparison(list(edges), bins, summary)
 
 
-def _scalar(df: DataFrame, col: str, default):
-    row = df.first()
-    return default if row is None or row[col] is None else row[col]
+def count_values(sample: DataFrame, by: Sequence[str], value: str, is_baseline: bool) -> DataFrame:
+    """A sample as ``by..., value, n, is_baseline``: each distinct value with its number of rows."""
+    counted = sample.groupBy(*by, F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.withColumn("is_baseline", F.lit(is_baseline))
+
+
+def compare_counts(counts: DataFrame, keys: Sequence[str], shared: Sequence[str], k: int = PSI_BUCKETS) -> DataFrame:
+    """PSI of every ``keys`` group against the baseline of its ``shared`` keys, all groups in one pass.
+
+    ``counts`` is a materialised table as :func:`count_values` makes it; edges, ranges and bin
+    counts are all taken from it. Groups whose baseline quantiles collapse get equal-width edges
+    of their own, as a column like all others. Returns ``keys..., rows, psi``.
+    """
+    keys, shared = list(keys), list(shared)
+    base, seen = counts.filter("is_baseline"), counts.filter("not is_baseline")
+    quantiles = (
+        quantile_edges(base, "value", k, shared, count="n")
+        .groupBy(*shared)
+        .agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("_q"))
+    )
+    of_base = base.groupBy(*shared).agg(F.min("value").alias("_blo"), F.max("value").alias("_bhi")).join(quantiles, shared)
+    of_seen = seen.groupBy(*keys).agg(F.min("value").alias("_alo"), F.max("value").alias("_ahi"), F.sum("n").alias("rows"))
+    wide = equal_width(F.least("_blo", "_alo"), F.greatest("_bhi", "_ahi"), k)
+    edges = F.when(F.size("_q") > 2, F.col("_q")).otherwise(wide)
+    together = of_seen.join(of_base, shared, "full" if set(keys) == set(shared) else "left")
+    # One row for each group, and the edges most groups share only once: bounded by the number of groups.
+    groups = together.select(*keys, F.coalesce("rows", F.lit(0)).alias("rows"), edges.alias("_edges")).checkpoint(eager=True)
+    edge_sets = F.broadcast(groups.select(*shared, "_edges").distinct())
+    number = bin_of(F.col("value"), F.col("_edges")).alias("bin_no")
+    expected = base.join(edge_sets, shared).groupBy(*shared, "_edges", number).agg(F.sum("n").alias("expected_count"))
+    actual = (
+        seen.join(F.broadcast(groups.select(*keys, "_edges")), keys).groupBy(*keys, number).agg(F.sum("n").alias("actual_count"))
+    )
+    bins = groups.select(*keys, "_edges", F.posexplode(F.slice("_edges", F.lit(2), F.size("_edges"))).alias("_pos", "_upper"))
+    counted = (
+        bins.withColumn("bin_no", F.col("_pos") + 1)
+        .join(expected, [*shared, "_edges", "bin_no"], "left")
+        .join(actual, [*keys, "bin_no"], "left")
+        .fillna(0, ["expected_count", "actual_count"])
+    )
+    with_shares = shares(counted, keys)
+    psi = with_shares.groupBy(*keys).agg(F.sum(psi_terms(with_shares)).alias("psi"))
+    return groups.select(*keys, "rows").join(psi, keys, "left")
 
 
 def compare_grouped(
@@ -237,48 +281,11 @@ def compare_grouped(
 ) -> DataFrame:
     """PSI per ``by`` group, each group's actual against the same group's baseline.
 
-    Returns ``by..., psi, expected_in_range, actual_in_range, actual_out_of_range`` for every
-    group present in the baseline or the actual sample.
+    Returns ``by..., rows, psi`` for every group present in the baseline or the actual sample.
     """
-    by = list(by)
-    qe = quantile_edges(baseline, value, k, by)
-    q_arrays = qe.groupBy(*by).agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("_q"))
-    b_stats = baseline.groupBy(*by).agg(F.min(value).alias("_bmin"), F.max(value).alias("_bmax"))
-    a_stats = actual.groupBy(*by).agg(F.min(value).alias("_amin"), F.max(value).alias("_amax"))
-    groups = b_stats.join(a_stats, by, "full").join(q_arrays, by, "left")
-    lo = F.least(F.col("_bmin"), F.col("_amin"))
-    hi = F.greatest(F.col("_bmax"), F.col("_amax"))
-    edges = F.when(F.size(F.coalesce(F.col("_q"), F.array())) > 2, F.col("_q")).otherwise(equal_width(lo, hi, k))
-    # One row per group: bounded by the number of groups, not by the data.
-    table = F.broadcast(groups.select(*by, edges.alias("_edges")))
-    expected = _counts(baseline.join(table, by), value, F.col("_edges"), by, "expected_count")
-    actual_c = _counts(actual.join(table, by), value, F.col("_edges"), by, "actual_count")
-    bins = table.select(*by, F.posexplode(F.col("_edges")).alias("_pos", "lower"))
-    bins = bins.select(*by, (F.col("_pos") + 1).cast("int").alias("bin_no"), "lower")
-    all_bins = table.select(*by, F.greatest(F.size("_edges") - 1, F.lit(0)).alias("_m"))
-    bins = bins.join(all_bins, by).filter(F.col("bin_no") <= F.col("_m")).drop("_m")
-    counted = (
-        bins.join(expected.filter(F.col("bin_no").isNotNull()), by + ["bin_no"], "left")
-        .join(actual_c.filter(F.col("bin_no").isNotNull()), by + ["bin_no"], "left")
-        .fillna(0, ["expected_count", "actual_count"])
-    )
-    counted = shares(counted, by)
-    summary = counted.groupBy(*by).agg(
-        F.sum(psi_terms(counted)).alias("psi"),
-        F.sum("expected_count").cast("long").alias("expected_in_range"),
-        F.sum("actual_count").cast("long").alias("actual_in_range"),
-    )
-    out = (
-        actual_c.filter(F.col("bin_no").isNull())
-        .groupBy(*by)
-        .agg(F.sum("actual_count").cast("long").alias("actual_out_of_range"))
-    )
-    return (
-        table.select(*by)
-        .join(summary, by, "left")
-        .join(out, by, "left")
-        .fillna(0, ["actual_out_of_range"])
-    )
+    ensure_checkpoint_dir(baseline.sparkSession)
+    counts = count_values(baseline, by, value, True).unionByName(count_values(actual, by, value, False))
+    return compare_counts(counts.checkpoint(eager=True), by, by, k)
 
 
 def compare_many(
@@ -288,40 +295,11 @@ def compare_many(
     value: str = "predictions",
     k: int = PSI_BUCKETS,
 ) -> DataFrame:
-    """PSI of every ``keys`` group of ``actual`` against one common baseline.
-
-    The baseline's quantile edges are computed once. Only when they collapse to two or fewer
-    distinct values do the equal-width bins depend on each group's range; the groups are then
-    compared one at a time (their number is that of the grouping keys, e.g. periods).
-    Returns ``keys..., rows, psi``.
-    """
-    spark = baseline.sparkSession
-    keys = list(keys)
-    raw = [r["edge"] for r in quantile_edges(baseline, value, k).orderBy("edge_no").collect()]
-    distinct = sorted(set(raw))
-    rows = actual.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    if len(distinct) > 2:
-        edges = _literal_edges(distinct)
-        expected = _counts(baseline, value, edges, (), "expected_count").filter(F.col("bin_no").isNotNull())
-        actual_c = _counts(actual, value, edges, keys, "actual_count").filter(F.col("bin_no").isNotNull())
-        # One row per group and bin; both counts are small.
-        grid = rows.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(len(distinct) - 1))).alias("bin_no"))
-        # At most k bins of baseline counts.
-        counted = (
-            grid.join(F.broadcast(expected), "bin_no", "left")
-            .join(actual_c, keys + ["bin_no"], "left")
-            .fillna(0, ["expected_count", "actual_count"])
-        )
-        counted = shares(counted, keys)
-        psi = counted.groupBy(*keys).agg(F.sum(psi_terms(counted)).alias("psi"))
-        return rows.join(psi, keys, "left")
-    results = []
-    for group in rows.collect():
-        cond = F.lit(True)
-        for c in keys:
-            cond = cond & (F.col(c) == F.lit(group[c]))
-        one = compare(baseline, actual.filter(cond), value, k)
-        psi = _scalar(one.summary, "psi", None)
-        results.append(tuple(group[c] for c in keys) + (group["rows"], psi))
-    schema = rows.schema.add("psi", "double")
-    return spark.createDataFrame(results, schema)
+    """PSI of every ``keys`` group of ``actual`` against one common baseline: ``keys..., rows, psi``."""
+    ensure_checkpoint_dir(baseline.sparkSession)
+    counts = count_values(actual, keys, value, False).unionByName(
+        count_values(baseline, (), value, True), allowMissingColumns=True
+    )
+    # The baseline is common to all groups: one set, named by a stored column.
+    counts = counts.withColumn("_set", F.lit(0)).checkpoint(eager=True)
+    return compare_counts(counts, [*keys, "_set"], ["_set"], k).drop("_set")

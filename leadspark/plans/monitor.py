@@ -25,7 +25,7 @@ from leadspark.operators import classification as cl
 from leadspark.operators import drift as dr
 from leadspark.operators.priority import delivery_file_name
 from leadspark.session import ensure_checkpoint_dir, fresh_output_dir
-from leadspark.sources.lines import NoFilesError, all_lines, attach_side, history_lines, manifest, period_lines
+from leadspark.sources.lines import all_lines, history_lines, lines_of_files, manifest, period_lines
 from leadspark.sources.scores import resolve_version, version_scores
 from leadspark.sources.tables import read_table
 
@@ -312,9 +312,10 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
     chall = scores.join(
         pairs.select("partition", F.col("challenger_version").alias("version_id")), ["partition", "version_id"]
     ).select("partition", "rec_id", F.col("predictions").alias("challenger"))
-    common = champ.join(chall, ["partition", "rec_id"])
+    ensure_checkpoint_dir(spark)
+    common = champ.join(chall, ["partition", "rec_id"]).join(line_labels(spark, base_dir), "rec_id", "left").checkpoint(eager=True)
     counts = common.groupBy("partition").agg(F.count(F.lit(1)).alias("common_lines"))
-    labelled = common.join(line_labels(spark, base_dir), "rec_id")
+    labelled = common.filter(F.col("target").isNotNull())
     auc_a = cl.roc_auc(labelled.withColumnRenamed("champion", "s"), "s", by=["partition"]).select(
         "partition", F.col("auc").alias("champion_auc"))
     auc_b = cl.roc_auc(labelled.withColumnRenamed("challenger", "s"), "s", by=["partition"]).select(
@@ -334,36 +335,42 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _feature_values(lines: DataFrame) -> DataFrame:
-    """Unpivots the 58 parsed features to ``rec_id, feature, value`` (double), keeping ``_side``."""
-    parsed = lines.select("rec_id", "_side", *[parsed_feature(f).cast("double").alias(f) for f in FEATURES])
-    return parsed.unpivot(["rec_id", "_side"], list(FEATURES), "feature", "value")
+def _feature_counts(lines: DataFrame, by: list[str]) -> DataFrame:
+    """How often each parsed value of each feature occurs: ``by..., feature, value, n``, materialised."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    parsed = lines.select(*by, *[parsed_feature(f).cast("double").alias(f) for f in FEATURES])
+    values = parsed.unpivot(by, list(FEATURES), "feature", "value")
+    return values.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
 
 
 def feature_psi(spark: SparkSession, base_dir: str, period: str = DEFAULT_SCORED_PERIOD) -> DataFrame:
     """PSI of every parsed input feature of the period against the history lines.
 
-    Both samples are parsed in one scan of the delivered lines and the unpivoted values are
-    checkpointed once, so the drift stages read a materialised table instead of re-parsing.
+    Both samples are parsed in one scan of the delivered lines and only value counts are kept.
     """
-    ensure_checkpoint_dir(spark)
-    files = manifest(spark, base_dir).select(
-        "file_id",
-        F.when(F.col("mode") == "training", F.lit("baseline"))
-        .when((F.col("mode") == "inference") & (F.col("partition") == F.lit(str(period))), F.lit("actual"))
-        .alias("_side"),
-    ).filter(F.col("_side").isNotNull())
-    n_files = files.count()
-    if n_files == 0:
-        raise NoFilesError("no training or period file in the manifest")
-    lines = attach_side(read_table(spark, base_dir, "campaign_base"), files, n_files).dropDuplicates(["rec_id", "_side"])
-    values = _feature_values(lines).checkpoint(eager=True)
-    baseline = values.filter(F.col("_side") == "baseline").drop("_side")
-    actual = values.filter(F.col("_side") == "actual").drop("_side")
-    out = dr.compare_grouped(baseline, actual, ["feature"], "value", PSI_BUCKETS)
+    training = F.col("mode") == "training"
+    asked = (F.col("mode") == "inference") & (F.col("partition") == F.lit(str(period)))
+    lines = lines_of_files(spark, base_dir, manifest(spark, base_dir).filter(training | asked), "training or period")
+    counts = _feature_counts(lines.withColumn("is_baseline", training), ["is_baseline"])
+    out = dr.compare_counts(counts, ["feature"], ["feature"], PSI_BUCKETS)
     return out.select("feature", "psi", dr.psi_flag(F.col("psi")).alias("psi_flag"))
 
 
+def feature_psi_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature drift trend: PSI of every input feature in every delivered month against the history lines.
+
+    The history's own months are compared with it too, as the reference level of the trend.
+    """
+    lines = lines_of_files(spark, base_dir, manifest(spark, base_dir), "delivered")
+    named = lines.withColumns({"partition": F.col("file_partition"), "history": F.col("mode") == "training"})
+    counts = _feature_counts(named, ["partition", "history"])
+    every = counts.groupBy("partition", "feature", "value").agg(F.sum("n").alias("n")).withColumn("is_baseline", F.lit(False))
+    history = counts.filter("history").groupBy("feature", "value").agg(F.sum("n").alias("n")).withColumn("is_baseline", F.lit(True))
+    both = every.unionByName(history, allowMissingColumns=True)
+    out = dr.compare_counts(both, ["partition", "feature"], ["feature"], PSI_BUCKETS)
+    return out.select("partition", "feature", F.col("rows").alias("lines"), "psi", dr.psi_flag(F.col("psi")).alias("psi_flag"))
+
+
 def retrain_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run request: drift of its period's champion scores, the retrain decision and file name."""
     requests = read_table(spark, base_dir, "run_requests")
@@ -371,7 +378,7 @@ def retrain_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     requested = requests.select(F.col("partition").alias("_p")).distinct()
     period_files = files.join(requested, "_p")
     base = read_table(spark, base_dir, "campaign_base")
-    lines = attach_side(base, period_files, period_files.count()).select("rec_id", "_p").dropDuplicates(["rec_id", "_p"])
+    lines = base.join(period_files, "file_id").select("rec_id", "_p").dropDuplicates(["rec_id", "_p"])
     scores = read_table(spark, base_dir, "period_scores")
     champions = scores.join(requested, scores.partition == requested._p).groupBy("_p").agg(
         F.min("version_id").alias("version_id"))
@@ -406,7 +413,7 @@ def retrain_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [
     "approx_auc", "approx_psi", "approx_quantile_edges", "attach_labels", "auc_by_period", "champion_challenger",
-    "decile_counts", "delivery_file_name", "drift_status", "equal_width_edges", "feature_psi", "monitor_period",
+    "decile_counts", "delivery_file_name", "drift_status", "equal_width_edges", "feature_psi", "feature_psi_by_period", "monitor_period",
     "psi_bin_shares", "psi_by_period", "psi_score", "quantile_edges", "recall_at_threshold", "recall_by_decile",
     "retrain_decisions", "roc_auc", "scan_period_labels", "score_deciles", "score_summary",
 ]

@@ -215,19 +215,23 @@ def _required_label() -> Column:
     ).cast("int").alias(LABEL)
 
 
+def history_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``rec_id, target, split`` of the history lines; fails when one has no label."""
+    return with_split(history_lines(spark, base_dir).select("rec_id", _required_label())).select("rec_id", LABEL, "split")
+
+
 def training_sets(spark: SparkSession, base_dir: str, rounded: bool = False) -> DataFrame:
     """History lines as split, label, feature map, indicators and business columns.
 
-    Evaluating the label fails the job when a history line has none.
+    Only line ids and labels are sorted for the split; the features join it afterwards.
     """
     lines = history_lines(spark, base_dir).select(
         "rec_id",
-        _required_label(),
         (rounded_feature_map() if rounded else parsed_feature_map()).alias("features"),
         *fx.entity_indicators(),
         *normalised_business(),
     )
-    return with_split(lines).select(
+    return lines.join(history_split(spark, base_dir), "rec_id").select(
         "rec_id", "split", LABEL, "features", *ENTITY_INDICATORS, *BUSINESS
     )
 
@@ -359,14 +363,19 @@ def aligned_long(prepared: DataFrame, feature_columns: list[str]) -> DataFrame:
     )
 
 
-def aligned_columns(prepared: DataFrame, feature_columns: list[str]) -> DataFrame:
-    """The prepared inputs as one double column per listed feature, in list order (absent is 0)."""
-    inputs = input_map()
-    cols = [
-        F.coalesce(F.element_at(inputs, F.lit(c)), F.lit(0.0)).cast("double").alias(c) for c in feature_columns
-    ]
-    keep = [c for c in prepared.columns if c not in ("features", *ENTITY_INDICATORS)]
-    return prepared.select(*keep, *cols)
+def model_info(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the registry records of the newest version: accuracy, settings, features and libraries."""
+    newest = latest_model(spark, base_dir)
+    recorded = _registry(spark, base_dir).drop("folder_name", "trained_at")
+    # The newest version is one row.
+    return (
+        recorded.join(F.broadcast(newest), "version_id")
+        .join(auc_decay(spark, base_dir).select("version_id", "decay_percent"), "version_id")
+        .select(
+            "version_id", "folder_name", "trained_at", "model_name", "ml_name", "auc_train", "auc_test", "decay_percent",
+            "best_auc_hpo", F.col("n_trials").cast("int"), "hyperparameters", "feature_columns", "library_versions",
+        )
+    )
 
 
 # File reconciliation, validation and feature quality.

@@ -1,71 +1,85 @@
 """Reading delivered CSV files, whose headers may order, drop or add columns differently.
 
 A single CSV read over files with different headers would take the first file's header for all
-of them and silently mix up columns. So files are grouped by header (from the manifest, or read
-from each file's first line), each group is read with its own all-text schema, and the groups
-are stacked by column name; a column absent from a file's header is null on its lines.
+of them and silently mix up columns. So each file's text is cut into records and fields by
+itself, and its columns are looked up by the names in its own first record. A field in double
+quotes may hold commas, line breaks and doubled quotes.
 """
 
 from __future__ import annotations
 
-import csv
-import fnmatch
-import os
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-
-def file_header(path: str) -> tuple[str, ...]:
-    """The column names on a local or mounted file's first line."""
-    with open(path, newline="", encoding="utf-8") as handle:
-        return tuple(next(csv.reader(handle), []))
-
-
-def read_with_headers(spark: SparkSession, files: Iterable[tuple[str, Sequence[str]]], sep: str = ",") -> DataFrame:
-    """Reads (path, header) files as text columns matched by name, plus ``file_name``."""
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path, header in files:
-        groups[tuple(header)].append(path)
-    if not groups:
-        raise FileNotFoundError("no delivered file to read")
-    frames = []
-    for header, paths in groups.items():
-        schema = StructType([StructField(c, StringType(), True) for c in header])
-        frame = (
-            spark.read.option("header", True).option("enforceSchema", True).option("sep", sep)
-            .option("nullValue", None).option("emptyValue", "").schema(schema).csv(sorted(paths))
-            .withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1))
-        )
-        frames.append(frame)
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
-def delivered_files(folder: str, pattern: str) -> list[str]:
-    """Files of ``folder`` matching ``pattern`` (``*.csv`` for history, ``p{period}_*.csv`` for a period)."""
-    names = sorted(n for n in os.listdir(folder) if fnmatch.fnmatchcase(n, pattern))
-    return [os.path.join(folder, n) for n in names]
-
-
-def read_history_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV file of the folder, columns matched by header name; fails when there is none."""
-    paths = delivered_files(folder, "*.csv")
-    return read_with_headers(spark, [(p, file_header(p)) for p in paths])
-
-
-def read_period_csv(spark: SparkSession, folder: str, period: str) -> DataFrame:
-    """Only the files of exactly ``period`` (``p1_*`` never matches ``p10_*``)."""
-    paths = delivered_files(folder, f"p{period}_*.csv")
-    return read_with_headers(spark, [(p, file_header(p)) for p in paths])
 
+from leadspark.config import FEATURES, LABEL, TEXT_COLUMNS
+from leadspark.functions.features import feature_map
+from leadspark.sources.lines import NoFilesError
+from leadspark.sources.tables import read_table
+
+# One field: an optional quoted part, then anything up to a comma or the end of the line.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+(?:[^,\r\n]|\r(?!\n))*+'
+RECORD = f"{FIELD}(?:,{FIELD})*+"
+
+
+def _fields(record: Column) -> Column:
+    """The record's field texts without their quotes; empty fields are null."""
+
+    def plain(field: Column) -> Column:
+        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), F.lit(1)), plain)
+
+
+def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each record after the header of each file (``file_name, content``).
 
-def read_manifest_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
-    """Reads the manifest's files from ``folder`` using the headers the manifest records."""
-    rows = manifest.select("file_name", "header").collect()
-    return read_with_headers(spark, [(os.path.join(folder, r["file_name"]), list(r["header"])) for r in rows])
+    The result holds ``file_name`` and each of ``columns`` as text: null where the file's header
+    lacks it. Other columns of a file are dropped, as are a byte-order mark and blank lines.
+    """
+    text = F.regexp_replace("content", "^﻿", "")
+    records = F.filter(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)), lambda r: F.trim(r) != "")
+    cut = files.select("file_name", records.alias("_records")).filter(F.size("_records") > 0)
+    header = _fields(F.element_at("_records", 1))
+    places = F.transform(F.array(*[F.lit(c) for c in columns]), lambda c: F.array_position(F.col("_header"), c).cast("int"))
+    lines = (
+        cut.withColumn("_header", header)
+        .select("file_name", places.alias("_places"), F.explode(F.slice("_records", F.lit(2), F.size("_records"))).alias("_record"))
+        .select("file_name", "_places", _fields(F.col("_record")).alias("_fields"))
+    )
+    return lines.select("file_name", *[F.get("_fields", F.get("_places", F.lit(i)) - 1).alias(c) for i, c in enumerate(columns)])
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str, columns: Sequence[str]) -> DataFrame:
+    """The files of ``folder`` that match ``pattern``, on any storage Spark reads; fails when there is none."""
+    texts = spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(folder)
+    files = texts.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"), F.col("value").alias("content"))
+    if files.isEmpty():
+        raise NoFilesError(f"no file {pattern} in {folder}")
+    return parse_files(files, columns)
+
+
+def read_history_csv(spark: SparkSession, folder: str, columns: Sequence[str] = (*TEXT_COLUMNS, *FEATURES, LABEL)) -> DataFrame:
+    """Every CSV file of the folder."""
+    return read_files(spark, folder, "*.csv", columns)
+
+
+def read_period_csv(
+    spark: SparkSession, folder: str, period: str, columns: Sequence[str] = (*TEXT_COLUMNS, *FEATURES, LABEL)
+) -> DataFrame:
+    """Only the files of exactly ``period`` (``p1_*`` never matches ``p10_*``)."""
+    return read_files(spark, folder, f"p{period}_*.csv", columns)
+
+
+def delivered_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delivered files kept whole in ``delivered_csv`` as one table of raw lines."""
+    files = read_table(spark, base_dir, "delivered_csv")
+    if files.isEmpty():
+        raise NoFilesError("no delivered file")
+    return parse_files(files, (*TEXT_COLUMNS, *FEATURES, LABEL)).select(
+        "file_name", *TEXT_COLUMNS, feature_map((f, F.col(f)) for f in FEATURES).alias("features"),
+        F.col(LABEL).try_cast("double").cast("int").alias(LABEL),
+    )

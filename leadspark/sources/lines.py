@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 
 from leadspark.sources.tables import read_table
 
-# Manifests up to this many files are broadcast to the line scan; larger ones are shuffled
-# and left to adaptive skew handling.
-MAX_BROADCAST_FILES = 500_000
-
-
 class NoFilesError(RuntimeError):
     """Raised when a job needs delivered files and the manifest has none."""
 
@@ -31,32 +26,14 @@ def manifest(spark: SparkSession, base_dir: str, mode: str | None = None, period
     return files
 
 
-def attach_files(lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
-    """Inner-joins lines to a manifest slice, broadcasting the slice when its row count allows."""
-    files = files.select(
-        "file_id", "file_name", F.col("partition").alias("file_partition"), "mode"
-    )
-    if file_count <= MAX_BROADCAST_FILES:
-        files = F.broadcast(files)
-    return lines.join(files, "file_id")
-
-
-def attach_side(lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
-    """Inner-joins lines to ``file_id, _side`` rows, broadcasting them when their count allows."""
-    if file_count <= MAX_BROADCAST_FILES:
-        files = F.broadcast(files)
-    return lines.join(files, "file_id")
-
-
 def lines_of_files(
     spark: SparkSession, base_dir: str, files: DataFrame, what: str, require: bool = True
 ) -> DataFrame:
     """Each distinct line of the given files, with its file's name, period and mode."""
-    n_files = files.count()
-    if require and n_files == 0:
+    if require and files.isEmpty():
         raise NoFilesError(f"no {what} file in the manifest")
-    base = read_table(spark, base_dir, "campaign_base")
-    return attach_files(base, files, n_files).dropDuplicates(["rec_id"])
+    named = files.select("file_id", "file_name", F.col("partition").alias("file_partition"), "mode")
+    return read_table(spark, base_dir, "campaign_base").join(named, "file_id").dropDuplicates(["rec_id"])
 
 
 def history_lines(spark: SparkSession, base_dir: str, require: bool = True) -> DataFrame:

@@ -1,6 +1,6 @@
 """Delivered CSV files with differently ordered and missing header columns (files built here)."""
 
-from leadspark.sources.delivered_csv import read_history_csv, read_period_csv
+from leadspark.sources.delivered_csv import parse_files, read_history_csv, read_period_csv
 
 
 def write(folder, name, text):
@@ -12,11 +12,18 @@ def test_columns_match_by_header_name(spark, tmp_path):
     write(tmp_path, "hist_a.csv", "x,y\n1,2\n3,4\n")
     write(tmp_path, "hist_b.csv", "y,x\n20,10\n")
     write(tmp_path, "hist_c.csv", "x\n100\n")
-    rows = sorted((r.x, r.y, r.file_name) for r in read_history_csv(spark, str(tmp_path)).collect())
+    rows = sorted((r.x, r.y, r.file_name) for r in read_history_csv(spark, str(tmp_path), ["x", "y"]).collect())
     assert rows == [("1", "2", "hist_a.csv"), ("10", "20", "hist_b.csv"), ("100", None, "hist_c.csv"), ("3", "4", "hist_a.csv")]
 
 
 def test_period_files_match_exactly(spark, tmp_path):
     write(tmp_path, "p1_a.csv", "x\n1\n")
     write(tmp_path, "p10_a.csv", "x\n10\n")
-    assert [r.x for r in read_period_csv(spark, str(tmp_path), "1").collect()] == ["1"]
+    assert [r.x for r in read_period_csv(spark, str(tmp_path), "1", ["x"]).collect()] == ["1"]
+
+
+def test_quotes_line_breaks_and_blank_lines(spark):
+    # Made up for the test: a byte-order mark, CRLF, quoted commas, breaks and quotes, short and blank lines.
+    text = '\ufeffb,"a",z\r\n"1,5",x,9\r\n\r\n,"say ""hi""\nthere"\r\n"", y ,'
+    rows = parse_files(spark.createDataFrame([("f", text), ("empty", "")], "file_name string, content string"), ["a", "b", "c"])
+    assert [tuple(r) for r in rows.collect()] == [("f", "x", "1,5", None), ("f", 'say "hi"\nthere', None, None), ("f", " y ", None, None)]
