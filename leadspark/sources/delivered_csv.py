@@ -55,8 +55,8 @@ def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def read_files(spark: SparkSession, folder: str, pattern: str, columns: Sequence[str]) -> DataFrame:
     """The files of ``folder`` that match ``pattern``, on any storage Spark reads; fails when there is none."""
-    texts = spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(folder)
-    files = texts.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"), F.col("value").alias("content"))
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    files = stored.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("content").cast("string").alias("content"))
     if files.isEmpty():
         raise NoFilesError(f"no file {pattern} in {folder}")
     return parse_files(files, columns)
