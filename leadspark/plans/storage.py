@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadspark.config import FEATURES, LABEL, TEXT_COLUMNS
 from leadspark.functions import features as fx
+from leadspark.operators.ranking import running_totals
 from leadspark.session import fresh_output_dir, path_exists
 from leadspark.sources.tables import read_table
 
@@ -48,13 +49,17 @@ def store_period_scores(spark: SparkSession, base_dir: str, out_dir: str | None
     return read_score_slices(spark, path)
 
 
-# Staged lines, loaded file by file.
+# Staged lines, loaded in batches of files.
 
 STAGED_COLUMNS = (
     "rec_id", "file_id", "file_name", "file_partition", "loaded_at", "misfiled", *TEXT_COLUMNS, "features", LABEL,
 )
 
 
+#: Both the planned and the loaded files: which batch holds which file.
+PLAN_SCHEMA = "file_id long, batch long"
+
+
 def staged_lines(lines: DataFrame) -> DataFrame:
     """Delivered lines (joined to their manifest row) in the staged layout: raw text kept."""
     misfiled = F.col("partition").isNull() | (F.col("partition") != F.col("file_partition"))
@@ -64,66 +69,77 @@ def staged_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of this module, empty when it was never written."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def plan_batches(spark: SparkSession, base_dir: str, plan_path: str, batches: int) -> None:
+    """Deals delivered files that no batch holds yet into new batches, in delivery order.
+
+    The batches hold about equal numbers of declared lines. Batches planned earlier never change.
+    """
+    planned = _stored(spark, plan_path, PLAN_SCHEMA)
+    files = read_table(spark, base_dir, "campaign_files").groupBy("file_id").agg(
+        F.min("delivered_at").alias("delivered_at"), (F.coalesce(F.sum("declared_rows"), F.lit(0)) + 1).cast("long").alias("lines")
+    )
+    pending = files.filter(F.col("file_id").isNotNull()).join(planned.select("file_id"), "file_id", "left_anti")
+    if pending.isEmpty():
+        return
+    first = planned.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+    so_far = running_totals(pending, [F.col("delivered_at").asc(), F.col("file_id").asc()], {"upto": F.col("lines")}, {"upto": "total"})
+    number = F.floor((F.col("upto") - F.col("lines")) * F.lit(batches) / F.col("total"))
+    so_far.select("file_id", (number + F.lit(first)).cast("long").alias("batch")).write.mode("append").parquet(plan_path)
 
 
 def load_incremental(
-    spark: SparkSession,
-    base_dir: str,
-    stage_dir: str,
-    files_per_batch: int = 1000,
-    max_batches: int | None = None,
+    spark: SparkSession, base_dir: str, stage_dir: str, batches: int = 4, max_batches: int | None = None
 ) -> int:
-    """Loads delivered files not yet recorded, in delivery order, a batch of files at a time.
+    """Loads delivered files not yet recorded, in delivery order, and returns the number of files loaded.
 
-    Each batch overwrites exactly its own files' slices of the staged table (partitioned by
-    period and file), then records the file ids. A run stopped between the two steps redoes
-    the batch on rerun without duplicating lines. Returns the number of files loaded.
+    New files are dealt into at most ``batches`` batches, so the lines are scanned that often at
+    most, however many files there are. Which files a batch holds is stored before it is loaded. A
+    batch then overwrites exactly its own slices of the staged table (partitioned by period and
+    batch) and records its file ids. So a run stopped anywhere repeats that batch without gaps or
+    duplicates, also when more files have arrived meanwhile. ``max_batches`` stops a run early.
     """
-    ledger_path = os.path.join(stage_dir, "loaded_files")
-    table_path = os.path.join(stage_dir, "staged_lines")
-    files = read_table(spark, base_dir, "campaign_files").select(
-        "file_id", "file_name", F.col("partition").alias("file_partition"), "delivered_at"
-    )
-    done = _ledger(spark, ledger_path)
-    pending = files if done is None else files.join(done.select("file_id"), "file_id", "left_anti")
-    # The manifest of pending files is one row per file; only its ids and order reach the driver.
-    order = [r["file_id"] for r in pending.orderBy("delivered_at", "file_id").select("file_id").collect()]
+    plan_path, ledger_path, table_path = (os.path.join(stage_dir, x) for x in ("planned_files", "loaded_files", "staged_lines"))
+    plan_batches(spark, base_dir, plan_path, batches)
+    planned = _stored(spark, plan_path, PLAN_SCHEMA)
+    recorded = _stored(spark, ledger_path, PLAN_SCHEMA)
+    # One row per batch; files stay distributed.
+    open_batches = planned.join(recorded, ["file_id", "batch"], "left_anti").groupBy("batch").count().orderBy("batch").collect()
+    files = read_table(spark, base_dir, "campaign_files").select("file_id", "file_name", F.col("partition").alias("file_partition"))
     base = read_table(spark, base_dir, "campaign_base")
     loaded = 0
-    for start in range(0, len(order), files_per_batch):
-        if max_batches is not None and start // files_per_batch >= max_batches:
-            break
-        batch = order[start:start + files_per_batch]
-        batch_files = files.filter(F.col("file_id").isin(batch)).drop("delivered_at")
-        # At most files_per_batch manifest rows.
-        lines = base.join(F.broadcast(batch_files), "file_id").dropDuplicates(["rec_id"])
-        staged_lines(lines).withColumn("period", F.col("file_partition")).write.mode("overwrite").options(
+    for batch, n_files in open_batches[:max_batches]:
+        own = planned.filter(F.col("batch") == batch)
+        lines = base.join(files.join(own, "file_id"), "file_id").dropDuplicates(["rec_id"])
+        staged_lines(lines).withColumns({"period": F.col("file_partition"), "batch": F.lit(batch)}).write.mode("overwrite").options(
             **DYNAMIC
-        ).partitionBy("period", "file_id").parquet(table_path)
-        spark.createDataFrame([(int(f),) for f in batch], "file_id bigint").write.mode("append").parquet(ledger_path)
-        loaded += len(batch)
+        ).partitionBy("period", "batch").parquet(table_path)
+        own.write.mode("append").parquet(ledger_path)
+        loaded += n_files
     return loaded
 
 
 def read_staged(spark: SparkSession, stage_dir: str) -> DataFrame:
     stored = spark.read.parquet(os.path.join(stage_dir, "staged_lines"))
-    return stored.withColumn("file_id", F.col("file_id").cast("long")).select(*STAGED_COLUMNS)
+    return stored.select(*STAGED_COLUMNS)
 
 
 def load_raw_lines_incremental(
-    spark: SparkSession, base_dir: str, stage_dir: str | None = None, files_per_batch: int = 8, stop_after: int | None = 1
+    spark: SparkSession, base_dir: str, stage_dir: str | None = None, batches: int = 4, stop_after: int | None = 1
 ) -> DataFrame:
     """Loads every delivered file into the staged line table, resuming where a run stopped.
 
     With ``stop_after``, a first run stops after that many batches and a second run resumes
-    from the file ledger; the staged table is then the same as one full load.
+    from the recorded files; the staged table is then the same as one full load.
     """
     stage_dir = stage_dir or fresh_output_dir(spark, "staged")
     if stop_after is not None:
-        load_incremental(spark, base_dir, stage_dir, files_per_batch, max_batches=stop_after)
-    load_incremental(spark, base_dir, stage_dir, files_per_batch)
+        load_incremental(spark, base_dir, stage_dir, batches, max_batches=stop_after)
+    load_incremental(spark, base_dir, stage_dir, batches)
     return read_staged(spark, stage_dir)
 
 

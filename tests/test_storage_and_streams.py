@@ -24,20 +24,42 @@ def test_rewriting_a_slice_replaces_only_that_slice(spark, tmp_path):
     assert got == {(1, 10): 0.95, (4, 10): 0.4, (2, 10): 0.2, (3, 11): 0.3}
 
 
-def test_incremental_load_resumes_to_the_full_load(spark, sf0001, tmp_path):
+def _with_files(spark, base_dir, folder, keep):
+    """A copy of the delivered tables whose manifest lists only some files."""
+    for table, rows in (("campaign_base", F.lit(True)), ("campaign_files", keep)):
+        spark.read.parquet(os.path.join(base_dir, f"{table}.parquet")).filter(rows).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return str(folder)
+
+
+def test_incremental_load_resumes_to_the_full_load_though_files_arrive_meanwhile(spark, sf0001, tmp_path):
     stopped = str(tmp_path / "stopped")
-    first = storage.load_incremental(spark, sf0001, stopped, files_per_batch=4, max_batches=2)
-    assert first == 8
-    storage.load_incremental(spark, sf0001, stopped, files_per_batch=4)
-    storage.load_incremental(spark, sf0001, stopped, files_per_batch=4)
+    early = _with_files(spark, sf0001, str(tmp_path / "early"), F.col("file_id") % 3 != 0)
+    n_early = spark.read.parquet(os.path.join(early, "campaign_files.parquet")).count()
+    n_files = spark.read.parquet(os.path.join(sf0001, "campaign_files.parquet")).count()
+    first = storage.load_incremental(spark, early, stopped, batches=3, max_batches=1)
+    assert 0 < first < n_early
+    assert storage.load_incremental(spark, sf0001, stopped, batches=3) == n_files - first
+    assert storage.load_incremental(spark, sf0001, stopped, batches=3) == 0
     full = str(tmp_path / "full")
-    storage.load_incremental(spark, sf0001, full)
+    storage.load_incremental(spark, sf0001, full, batches=1)
     a = storage.read_staged(spark, stopped)
     b = storage.read_staged(spark, full)
     assert a.count() == b.count() == a.select("rec_id").distinct().count()
     assert same_rows(a, b)
 
 
+def test_a_batch_stopped_before_its_files_are_recorded_is_repeated_in_place(spark, sf0001, tmp_path):
+    stage = str(tmp_path / "stage")
+    storage.load_incremental(spark, sf0001, stage, batches=2, max_batches=1)
+    lines = storage.read_staged(spark, stage).count()
+    # As if the run had stopped between writing the lines and recording the files.
+    os.rename(os.path.join(stage, "loaded_files"), os.path.join(stage, "unrecorded"))
+    storage.load_incremental(spark, sf0001, stage, batches=2, max_batches=1)
+    assert storage.read_staged(spark, stage).count() == lines
+    batches = {name for _, folders, _ in os.walk(os.path.join(stage, "staged_lines")) for name in folders if name.startswith("batch=")}
+    assert batches == {"batch=0"}
+
+
 def same_rows(a, b):
     """Both sides collected and compared as normalised multisets (the tables here are small)."""
     from oracle import normalised
