@@ -1,10 +1,9 @@
 """Streaming ingestion of delivered lines into a typed line table.
 
 Lines arrive as Parquet files in a landing folder. The stream parses each line once (features
-as floats with the sentinel, entity indicators), drops repeated exports by line id, and
-appends to a Parquet table partitioned by period. The checkpoint folder keeps the source
-offsets, the deduplication state and the sink's commit log, so a restart neither loses nor
-repeats lines. Late lines of old periods are simply appended to their period when they come.
+as floats with the sentinel, entity indicators) and appends it to a Parquet table partitioned by
+micro-batch and period. A repeated export is an exact copy, so it is found among the stored lines
+of its own period, whenever it comes; the stream keeps no state but its source offsets.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 from leadspark.config import ENTITY_INDICATORS, LABEL
 from leadspark.functions import features as fx
 from leadspark.plans.prepare import parsed_feature_map
+from leadspark.streaming.batches import store_new_rows
 
 TYPED_COLUMNS = ("rec_id", "partition", "key_value", "loaded_at", "features", *ENTITY_INDICATORS, LABEL)
 
@@ -42,15 +42,12 @@ def start_line_stream(
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    raw = reader.parquet(landing_dir)
-    typed = typed_lines(raw).dropDuplicates(["rec_id"])
-    writer = (
-        typed.writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("partition")
-        .outputMode("append")
-    )
+
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        store_new_rows(lines, batch_id, table_dir, ["rec_id"])
+
+    typed = typed_lines(reader.parquet(landing_dir))
+    writer = typed.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from leadspark.plans import storage
-from leadspark.streaming import raw_lines, score_drift
+from leadspark.streaming import batches, raw_lines, score_drift
 
 
 def test_rewriting_a_slice_replaces_only_that_slice(spark, tmp_path):
@@ -81,13 +81,32 @@ def test_line_stream_survives_a_restart_and_equals_batch(spark, sf0001, tmp_path
     table, ckpt = str(tmp_path / "typed"), str(tmp_path / "ckpt")
     raw_lines.start_line_stream(spark, landing + "/*", base.schema, table, ckpt, files_per_trigger=1).awaitTermination()
     _land(spark, base.filter(F.col("rec_id") > cut), os.path.join(landing, "part2"), "loaded_at", 3)
-    raw_lines.start_line_stream(spark, landing + "/*", base.schema, table, ckpt, files_per_trigger=1).awaitTermination()
+    # Lines that were stored before the restart come once more.
+    _land(spark, base.filter(F.col("rec_id") <= cut).limit(40), os.path.join(landing, "part3"), "loaded_at", 1)
+    again = raw_lines.start_line_stream(spark, landing + "/*", base.schema, table, ckpt, files_per_trigger=1)
+    again.awaitTermination()
+    assert all(not progress["stateOperators"] for progress in again.recentProgress)
     streamed = raw_lines.read_typed_lines(spark, table)
     batch = raw_lines.typed_lines(base.dropDuplicates(["rec_id"])).select(*raw_lines.TYPED_COLUMNS)
     assert streamed.count() == batch.count()
     assert same_rows(streamed, batch)
 
 
+def test_a_stored_batch_skips_earlier_rows_and_a_retry_replaces_itself(spark, tmp_path):
+    table = str(tmp_path / "table")
+
+    def store(batch_id, *rows):
+        batches.store_new_rows(spark.createDataFrame(rows, "id long, partition string"), batch_id, table, ["id"])
+
+    store(0, (1, "202601"), (1, "202601"), (2, None))
+    store(1, (1, "202601"), (2, None), (3, "202512"))
+    store(1, (1, "202601"), (2, None), (3, "202512"))
+    store(2, (3, "202512"))
+    like = spark.createDataFrame([], "id long, partition string")
+    got = [tuple(row) for row in batches.read_batches(like, table).select("id", "partition", "batch").collect()]
+    assert sorted(got) == [(1, "202601", 0), (2, None, 0), (3, "202512", 1)]
+
+
 def test_drift_stream_equals_batch_drift(spark, sf0001, tmp_path):
     scores = spark.read.parquet(os.path.join(sf0001, "period_scores.parquet"))
     landing = str(tmp_path / "landing")
