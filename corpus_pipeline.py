@@ -15,6 +15,8 @@ from leadspark.session import fresh_output_dir
 
 TOXIC_SCORE = 0.7
 REPEATED_IN_DOCUMENTS = 10
+#: Lines of so many words are passages: they stay in one document only.
+PASSAGE_WORDS = 51
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 EDIT_PERCENT = 5
 
@@ -26,9 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("score") < TOXIC_SCORE).select(*docs.columns)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave lines found in many documents only where they occur first; drop documents emptied by that."""
-    kept = line_dedup.drop_repeated_lines(docs, least_documents=REPEATED_IN_DOCUMENTS, keep_first=True)
+def _without_lines(docs: DataFrame, **which) -> DataFrame:
+    """Leave the repeated lines only where they occur first; drop documents emptied by that."""
+    kept = line_dedup.drop_repeated_lines(docs, keep_first=True, **which)
     changed = F.col("n_dropped") > 0
     return (
         kept.where(~changed | (F.trim("text") != ""))
@@ -37,10 +39,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     )
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave lines found in many documents only where they occur first; drop documents emptied by that."""
+    return _without_lines(docs, least_documents=REPEATED_IN_DOCUMENTS)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and each passage once.
+
+    Passages that different documents share go after the copies: taken out before, they would leave
+    fragments of copies that no longer resemble their originals.
+    """
     grouped = minhash_dedup.near_duplicates(docs, shingle_words=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
-    return docs.join(grouped.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = grouped.where("not kept").select("doc_id").checkpoint()
+    return _without_lines(docs, least_documents=2, least_words=PASSAGE_WORDS, left_out=copies)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

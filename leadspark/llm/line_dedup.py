@@ -35,10 +35,12 @@ def _digest(key: bytes) -> bytes:
     return hashlib.blake2b(key, digest_size=16).digest()
 
 
-def _distinct(texts: list[str | None], least_chars: int) -> Iterator[list[bytes]]:
+def _distinct(texts: list[str | None], least_chars: int, least_words: int) -> Iterator[list[bytes]]:
     """Digests of the distinct keys of each text that are long enough to count."""
     for text in texts:
         keys = set(line_keys(text))
+        if least_words:
+            keys = {x for x in keys if len(x.split()) >= least_words}
         yield [_digest(x) for x in keys if len(x) >= least_chars and (least_chars < 2 or len(x.decode("utf-8", "surrogatepass")) >= least_chars)]
 
 
@@ -60,12 +62,12 @@ def _add(filter_bytes: np.ndarray, positions: np.ndarray) -> None:
         filter_bytes[at[starts]] |= np.bitwise_or.reduceat(np.uint8(1) << (flat & np.uint64(7)).astype(np.uint8), starts)
 
 
-def _fill(bits: int, least_chars: int):
+def _fill(bits: int, least_chars: int, least_words: int):
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                digests = [x for found in _distinct(batch.column(0).slice(at, 500).to_pylist(), least_chars) for x in found]
+                digests = [x for found in _distinct(batch.column(0).slice(at, 500).to_pylist(), least_chars, least_words) for x in found]
                 if not digests:
                     continue
                 positions = _positions(digests, bits)
@@ -106,13 +108,13 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _PIECES = pa.schema([("piece", pa.int32()), ("again", pa.binary())])
 
 
-def _suspects(shared, bits: int, least_chars: int):
+def _suspects(shared, bits: int, least_chars: int, least_words: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                digests = list(_distinct(part.column(1).to_pylist(), least_chars))
+                digests = list(_distinct(part.column(1).to_pylist(), least_chars, least_words))
                 flat = [x for found in digests for x in found]
                 if flat:
                     keep = pa.array(_contains(again, _positions(flat, bits)))
@@ -153,17 +155,24 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_documents: int = 10, least_chars: int = 1, keep_first: bool = False
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    least_documents: int = 10,
+    least_chars: int = 1,
+    keep_first: bool = False,
+    least_words: int = 0,
+    left_out: DataFrame | None = None,
 ) -> DataFrame:
     r"""Drop the lines found in ``least_documents`` documents or more, in every document.
 
     Lines end at ``\n`` and are compared without ASCII white space around them and with A-Z
-    lower-cased; keys under ``least_chars`` code points always stay. With ``keep_first`` the first
+    lower-cased; keys under ``least_chars`` code points or ``least_words`` words always stay. With ``keep_first`` the first
     such line of the document with the smallest id stays. Returns all columns of ``docs``, the text
     without those lines (null becomes empty), and ``n_lines`` (before) and ``n_dropped``; these
     replace columns of the same names. Each row counts as a document, also when rows are equal or
     share an id. Rows without an id are documents too, but never keep a first occurrence while a row
-    with an id has the line.
+    with an id has the line. Documents whose id is in ``left_out`` do not count and are not returned.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -173,7 +182,7 @@ def drop_repeated_lines(
 
     pieces = (
         texts.select("text")
-        .mapInArrow(_fill(bits, least_chars), "piece int, once binary, again binary")
+        .mapInArrow(_fill(bits, least_chars, least_words), "piece int, once binary, again binary")
         .repartition("piece")
         .sortWithinPartitions("piece")
         .mapInArrow(_merge, "piece int, again binary")
@@ -183,7 +192,11 @@ def drop_repeated_lines(
         again[row.piece * PIECE : (row.piece + 1) * PIECE] = row.again
     shared = spark.sparkContext.broadcast(bytes(again))
 
-    suspects = texts.mapInArrow(_suspects(shared, bits, least_chars), f"id {texts.schema['id'].dataType.simpleString()}, line binary").checkpoint()
+    suspects = texts.mapInArrow(_suspects(shared, bits, least_chars, least_words), f"id {texts.schema['id'].dataType.simpleString()}, line binary")
+    if left_out is not None:
+        gone = left_out.select(F.col(id_column).alias("id"))
+        suspects = suspects.join(gone, "id", "left_anti")
+    suspects = suspects.checkpoint()
     repeated = suspects.groupBy("line").agg(F.count("*").alias("n"), F.min("id").alias("first")).where(F.col("n") >= least_documents)
     first = F.col("id") == F.col("first") if keep_first else F.lit(False)
     drops = (
@@ -191,9 +204,14 @@ def drop_repeated_lines(
         .groupBy("id")
         .agg(F.collect_set("line").alias("drop"), F.collect_set(F.when(first, F.col("line"))).alias("keep"))
     )
+    if left_out is not None:  # in the same table, so that the texts are joined once
+        drops = drops.withColumn("gone", F.lit(False)).unionByName(gone.withColumn("gone", F.lit(True)), allowMissingColumns=True)
     row = F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in docs.columns if c != text_column))
     marked = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), row.alias("row")).alias("d")
-    joined = marked.join(drops.alias("x"), F.col("d.id").eqNullSafe(F.col("x.id")), "left").select("text", "drop", "keep", "row")
+    joined = marked.join(drops.alias("x"), F.col("d.id").eqNullSafe(F.col("x.id")), "left")
+    if left_out is not None:
+        joined = joined.where("gone is null or not gone")
+    joined = joined.select("text", "drop", "keep", "row")
     stripped = joined.mapInArrow(_strip, f"text string, n_lines long, n_dropped long, row {joined.schema['row'].dataType.simpleString()}")
     counts = ("n_lines", "n_dropped")
     own = [F.col("text").alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in docs.columns if c not in counts]
