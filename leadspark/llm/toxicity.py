@@ -22,6 +22,10 @@ from leadspark.session import ensure_checkpoint_dir
 
 #: Labelled rows that are learned from, lexicons at most, and lexicons that make a toxic text explained.
 LEARNING_ROWS, TERMS, TERMS_PER_TEXT = 20_000, 256, 4
+#: Terms that are weighed against each other at once.
+TERMS_AT_ONCE = 16 * TERMS
+#: Share of a term's toxic texts that better terms must leave unexplained.
+LEAST_OPEN = 0.3
 #: Share of toxic texts among those that hold a term of a lexicon, at least.
 LEAST_SHARE = 0.6
 _WORD = re.compile(r"[^\W\d_]+")
@@ -75,10 +79,11 @@ def features(text: str | None, places: dict[str, int]) -> list[int]:
     return sorted(found) + [len(places) + k for k, x in enumerate(PATTERNS) if x.search(text or "")]
 
 
-def covering_terms(rows: list[list[int]], toxic: np.ndarray, size: int) -> list[int]:
+def covering_terms(rows: list[list[int]], toxic: np.ndarray, size: int, settled: int = 0) -> list[int]:
     """The first of ``size`` ranked terms, without those whose toxic texts all hold enough better ones.
 
-    Copies of one toxic text would else make a term of each of its words.
+    Copies of one toxic text would else make a term of each of its words. The first ``settled`` terms
+    always stay.
     """
     holders: dict[int, list[int]] = {k: [] for k in range(size)}
     for row, found in enumerate(rows):
@@ -87,7 +92,7 @@ def covering_terms(rows: list[list[int]], toxic: np.ndarray, size: int) -> list[
                 holders[place].append(row)
     covered, chosen = np.zeros(len(rows), int), []
     for place, some in holders.items():
-        if (covered[some] < TERMS_PER_TEXT).sum() > 0.3 * len(some):
+        if place < settled or (covered[some] < TERMS_PER_TEXT).sum() > LEAST_OPEN * len(some):
             covered[some] += 1
             chosen.append(place)
     return chosen
@@ -145,6 +150,26 @@ def _features(shared):
     return find
 
 
+def _unexplained(shared):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array([sum(k < len(places) for k in features(x, places)) < TERMS_PER_TEXT for x in batch.column(0).to_pylist()], pa.bool_()))
+
+    return find
+
+
+def _further_terms(telling: DataFrame, texts: DataFrame, kept: list[str]) -> DataFrame:
+    """Telling terms of toxic texts that the ``kept`` ones leave unexplained, without those that they cover."""
+    shared = texts.sparkSession.sparkContext.broadcast({x: k for k, x in enumerate(kept)})
+    unexplained = texts.where("toxic = 1").mapInArrow(_unexplained(shared), "text string, toxic int")
+    left = unexplained.mapInArrow(_count_terms, "term string, n long, toxic long").groupBy("term").agg(F.sum("n").alias("open"))
+    covered = F.col("term").isin(kept)
+    for size in (4, 5, 6):
+        covered |= F.concat(F.substring("term", 1, size), F.lit("*")).isin(kept)
+    return telling.where(~covered).join(left, "term").where(F.col("open") > LEAST_OPEN * F.col("toxic"))
+
+
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, weights, bias = shared.value
@@ -158,11 +183,13 @@ def _score(shared):
 def train(labelled: DataFrame) -> tuple[dict[str, int], list[float], float]:
     """Places of the terms, their weights, and the bias, from ``text`` and ``toxic`` of all given rows.
 
-    Without toxic or without harmless rows nothing can be learned from them, and the patterns alone count.
+    Equal texts count once, with the label that most of them have. Without toxic or without harmless
+    rows nothing can be learned from them, and the patterns alone count.
     """
     spark = labelled.sparkSession
     ensure_checkpoint_dir(spark)
-    chosen = labelled.where("toxic is not null and text is not null").select("text", "toxic").checkpoint()
+    majority = (F.avg("toxic") >= 0.5).cast("int")
+    chosen = labelled.where("toxic is not null and text is not null").groupBy("text").agg(majority.alias("toxic")).checkpoint()
     n, toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
         return {}, [4.0] * len(PATTERNS), -3.0
@@ -171,13 +198,21 @@ def train(labelled: DataFrame) -> tuple[dict[str, int], list[float], float]:
     own, rate = F.col("toxic") / F.col("n"), toxic / n
     gain = F.col("toxic") * F.log(own / rate) + (F.col("n") - F.col("toxic")) * F.log(F.greatest(1 - own, F.lit(1e-9)) / (1 - rate))
     among = math.log(max(2, counted.count()))
-    telling = counted.where((F.col("toxic") > LEAST_SHARE * F.col("n")) & (gain > among)).orderBy(gain.desc(), "term").limit(16 * TERMS)
-    mined = without_longer([x.term for x in telling.select("term").collect()])
-    places = {x: k for k, x in enumerate(mined)}
-    given = chosen.mapInArrow(_features(spark.sparkContext.broadcast(places)), "features array<int>, toxic int").collect()
-    found = [x.features for x in given]
-    labels = np.array([x.toxic for x in given])
-    kept = covering_terms(found, labels, len(mined))[:TERMS]
+    telling = counted.where((F.col("toxic") > LEAST_SHARE * F.col("n")) & (gain > among)).withColumn("gain", gain)
+    settled, further = [], telling
+    while True:
+        best = [x.term for x in further.orderBy(F.desc("gain"), "term").limit(TERMS_AT_ONCE).select("term").collect()]
+        mined = settled + without_longer(best)
+        places = {x: k for k, x in enumerate(mined)}
+        given = chosen.mapInArrow(_features(spark.sparkContext.broadcast(places)), "features array<int>, toxic int").collect()
+        found = [x.features for x in given]
+        labels = np.array([x.toxic for x in given])
+        kept = covering_terms(found, labels, len(mined), len(settled))[:TERMS]
+        if len(best) < TERMS_AT_ONCE or len(kept) == TERMS:
+            break
+        # Copies of long texts can fill a whole round; the next one looks at what is still unexplained.
+        settled = [mined[k] for k in kept]
+        further = _further_terms(telling, chosen, settled)
     columns = {old: new for new, old in enumerate([*kept, *range(len(mined), len(mined) + len(PATTERNS))])}
     found = [[columns[k] for k in row if k in columns] for row in found]
     votes = np.zeros((len(found), len(columns)))

@@ -98,6 +98,27 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(r.score < 0.7 for r in scored if not r.text)
 
 
+def test_copies_of_long_toxic_texts_hide_no_terms(spark):
+    # Made-up words: near copies of one long toxic text, and fewer toxic texts with the insult "grom".
+    rng = random.Random(12)
+
+    def words(n, letters, size=9):
+        return ["".join(rng.choices(letters, k=size)) for _ in range(n)]
+
+    long, common = words(3000, "abcdefgh"), words(200, "klmnop")
+    texts = [(" ".join([*long, f"x{k}", *words(1, "xyz")]), 1) for k in range(60)]
+    texts += [(" ".join([*rng.choices(common, k=30), *["grom"] * (k % 20 == 0)]), int(k % 20 == 0)) for k in range(600)]
+    labelled = spark.createDataFrame(texts, "text string, toxic int")
+    assert "grom" in {x.removesuffix("*") for x in toxicity.train(labelled)[0]}
+
+
+def test_equal_texts_count_once(spark):
+    # Made-up texts: the copies' own words are no evidence, as they all come from one text.
+    rows = [(f"calm day {k}", 0) for k in range(50)] + [("odd words here", 1)] * 40 + [(f"grom again {k}", 1) for k in range(20)]
+    places = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))[0]
+    assert "grom" in {x.removesuffix("*") for x in places} and not {"odd", "words", "here"} & set(places)
+
+
 def fewest_edits(pattern, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(pattern, 1):
