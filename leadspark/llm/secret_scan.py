@@ -2,16 +2,19 @@
 
 The strings that the patterns find are labelled examples. For each kind, a prefix tree of some of
 them is folded into a probabilistic automaton by merging states whose continuations do not differ
-statistically. All other token-like strings are then scored by how likely such an automaton is to
-write their format.
+statistically. All other token-like strings, and the parts that they are glued from, are then scored
+by how likely such an automaton is to write their format. Strings without digits must also differ from
+the texts' own words, by their letter pairs.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -23,7 +26,11 @@ KINDS = ("assign", "access", "hex", "inferred")
 _ASSIGN = regex.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", regex.I | regex.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+#: Characters of an inferred secret, at least.
+LEAST_CHARS = 12
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_.=-]{{{LEAST_CHARS},}}")
+#: What glues strings together, outermost first; signs at a string's end may be its own.
+_GLUE = tuple(re.compile(rf"[^{x}]+(?:{x}+$)?") for x in ("=", "/", r"\."))
 #: Labelled examples of each kind that the automata are fitted on.
 EXAMPLES = 1000
 #: Chance of calling two equal states different, and the least probability of any step.
@@ -45,13 +52,45 @@ def known_secrets(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def token_candidates(text: str, taken: list[tuple[str, int, int, str]]) -> Iterator[tuple[str, int, int, str]]:
-    """Token-like strings that hold a digit and a letter and overlap no known secret."""
+def token_candidates(text: str) -> Iterator[tuple[str, int, int, str]]:
+    """Token-like strings that hold a letter: digits alone are a number like any other."""
     for m in _TOKEN.finditer(text):
-        if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]) and not any(a < m.end() and m.start() < b for _, a, b, _ in taken):
+        if any(c.isalpha() for c in m[0]):
             yield "candidate", m.start(), m.end(), m[0]
 
 
+def accepted_parts(value: str, start: int, taken: list[tuple[int, int]], accepts: Callable[[str], bool], depth: int = 0) -> Iterator[tuple[int, int, str]]:
+    """The largest accepted parts of a token-like string that overlap no ``taken`` place."""
+    bare = value.strip("+/_.=-")
+    for part, at in ((value, start), (bare, start + value.find(bare))):
+        end = at + len(part)
+        if len(part) >= LEAST_CHARS and not any(a < end and at < b for a, b in taken) and accepts(part):
+            yield at, end, part
+            return
+    if depth < len(_GLUE):
+        for m in _GLUE[depth].finditer(value):
+            if len(m[0]) >= LEAST_CHARS:
+                yield from accepted_parts(m[0], start + m.start(), taken, accepts, depth + 1)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(26 * 26, np.int64)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            text = "\n".join(x or "" for x in batch.column(0).slice(at, 500).to_pylist())
+            letters = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8) - np.uint8(ord("a"))
+            pairs = (letters[:-1] < 26) & (letters[1:] < 26)
+            counts += np.bincount(letters[:-1][pairs].astype(np.int64) * 26 + letters[1:][pairs], minlength=26 * 26)
+    yield pa.RecordBatch.from_arrays([pa.array(range(26 * 26), pa.int32()), pa.array(counts)], names=["pair", "n"])
+
+
+def reads_like_text(value: str, pairs: np.ndarray) -> bool:
+    """Whether the texts' letter pairs (log chance of each next letter) explain the value better than chance does."""
+    codes = [ord(c) - ord("a") for c in value.lower()]
+    own = [pairs[a, b] for a, b in zip(codes, codes[1:]) if 0 <= a < 26 and 0 <= b < 26]
+    return bool(own) and sum(own) / len(own) > -math.log(26)
+
+
 class FormatGrammar:
     """A probabilistic automaton over character classes, folded from a prefix tree of examples."""
 
@@ -145,7 +184,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 500):
             for text in batch.column(1).slice(at, 500).to_pylist():
                 known = known_secrets(text or "")
-                found.append([dict(zip(("kind", "start", "end", "value"), x)) for x in [*known, *token_candidates(text or "", known)]])
+                found.append([dict(zip(("kind", "start", "end", "value"), x)) for x in [*known, *token_candidates(text or "")]])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, _SPANS)], names=["id", "spans"])
 
 
@@ -155,14 +194,26 @@ _SPANS_SQL = "array<struct<kind string, start long, end long, value string>>"
 
 def _judge(shared):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grammars = shared.value
+        grammars, pairs = shared.value
+
+        @functools.lru_cache(100_000)
+        def written(form: str) -> bool:
+            return any(x.score(form) >= x.least for x in grammars)
+
+        def accepts(value: str) -> bool:
+            return written(shape(value)) and (any(c.isdigit() for c in value) or not reads_like_text(value, pairs))
+
         for batch in batches:
             kept = []
             for spans in batch.column(1).to_pylist():
+                found = [x for x in spans if x["kind"] != "candidate"]
+                taken = [(x["start"], x["end"]) for x in found]
                 for span in spans:
-                    if span["kind"] == "candidate" and any(x.score(span["value"]) >= x.least for x in grammars):
-                        span["kind"] = "inferred"
-                kept.append(sorted((x for x in spans if x["kind"] != "candidate"), key=lambda x: (x["start"], KINDS.index(x["kind"]))))
+                    if span["kind"] == "candidate":
+                        near = [x for x in taken if x[0] < span["end"] and span["start"] < x[1]]
+                        parts = accepted_parts(span["value"], span["start"], near, accepts)
+                        found += [dict(zip(("kind", "start", "end", "value"), ("inferred", *x))) for x in parts]
+                kept.append(sorted(found, key=lambda x: (x["start"], KINDS.index(x["kind"]))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, _SPANS)], names=["id", "secrets"])
 
     return judge
@@ -174,7 +225,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Each secret has ``kind``, ``start`` and ``end`` (code points, end exclusive) and ``value``. Kinds:
     ``assign`` (a value of 12 characters or more assigned to a telling name; the span covers the whole
     assignment), ``access`` (access key ids), ``hex`` (16 hexadecimal digits or more), ``inferred``
-    (strings whose format a grammar of one of these kinds would write). Grammars are fitted on
+    (strings of 12 characters or more whose format a grammar of one of these kinds would write, also
+    where ``=``, ``/`` or ``.`` glues them to other text). Grammars are fitted on
     ``examples`` distinct values of each kind. Null and empty texts have no secrets; rows may repeat or
     lack an id.
     """
@@ -188,5 +240,9 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     by_kind: dict[str, list[str]] = {}
     for row in labelled[0].unionAll(labelled[1]).unionAll(labelled[2]).collect():
         by_kind.setdefault(row.kind, []).append(row.value)
-    shared = spark.sparkContext.broadcast([FormatGrammar(x) for _, x in sorted(by_kind.items())])
+    pairs = np.ones((26, 26))
+    for row in texts.select("text").mapInArrow(_count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[divmod(row.pair, 26)] += row.n
+    pairs = np.log(pairs / pairs.sum(axis=1, keepdims=True))
+    shared = spark.sparkContext.broadcast(([FormatGrammar(x) for _, x in sorted(by_kind.items())], pairs))
     return spans.mapInArrow(_judge(shared), f"id {kind}, secrets {_SPANS_SQL}").withColumnRenamed("id", id_column)

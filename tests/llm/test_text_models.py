@@ -80,6 +80,21 @@ def test_secrets_and_inferred_formats(spark):
     assert found[502] == found[503] == []
 
 
+def test_secrets_glued_to_text(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(rng.choices(letters + "0123456789", k=16)) for _ in range(300)]
+    prose = "the confirmation of an ordinary international conversation contains information for every organisation"
+    rows = [(k, f"{prose} AKIA{key}") for k, key in enumerate(keys)]
+    key, plain = "BKIA" + keys[0], "BKIAQXJWVZKQGXPJ"
+    odd = [f"auth={key}", f"see {key}.", f"a/b?sig={key}&x", f"host.example/{key}", f"key {plain}", f"key {key[:14]}", "CONFIRMATION CONVERSATIONS, call 491234567890"]
+    rows += [(1000 + k, x) for k, x in enumerate(odd)]
+    found = {r.doc_id: [(s.kind, s.value) for s in r.secrets] for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[k] == [("access", "AKIA" + x)] for k, x in enumerate(keys))
+    assert [found[1000 + k] for k in range(len(odd))] == [[("inferred", x)] for x in (key, key, key, key, plain, key[:14])] + [[]]
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up insults "grom..." and "zlat..." stand among neutral made-up words.
     rng = random.Random(8)
