@@ -16,6 +16,7 @@ from leadspark.llm import (
     secret_scan,
     sharding,
     toxicity,
+    whitening,
 )
 
 
@@ -117,3 +118,31 @@ def toxicity_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_items_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents hold which benchmark items, with up to five edits per hundred characters."""
     return decontamination.find_benchmark_items(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), edit_percent=5)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings in the four directions of most variance, one row for each, with proof of the fit.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared number of fitted
+    vectors; it is null where it needs more than 64 bits.
+    """
+    vectors = table(spark, base_dir, "embeddings")
+    fitted = whitening.fit_whitening(vectors, components=4)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], schema)
+    off = F.zip_with("steps", F.lit(list(fitted.sums)), lambda x, total: (x * fitted.count - total).cast("decimal(19,0)"))
+    deviation = F.aggregate(off, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)"))
+    return (
+        whitening.whiten_vectors(vectors, fitted)
+        .select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(fitted.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(fitted.explained.tolist()), F.col("at")).alias("explained"),
+            F.lit(fitted.identity_error).alias("identity_error"),
+        )
+    )
