@@ -10,6 +10,7 @@ from leadspark.llm import (
     chat_format,
     decontamination,
     embedding_dedup,
+    hard_negatives,
     language_id,
     line_dedup,
     minhash_dedup,
@@ -146,3 +147,8 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(fitted.identity_error).alias("identity_error"),
         )
     )
+
+
+def hard_negatives_of_embeddings(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, the rows of other labels that nearly pass for one of its own."""
+    return hard_negatives.mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
