@@ -10,6 +10,7 @@ from leadspark.llm import (
     chat_format,
     decontamination,
     embedding_dedup,
+    fingerprints,
     hard_negatives,
     language_id,
     line_dedup,
@@ -152,3 +153,30 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def hard_negatives_of_embeddings(embeddings: DataFrame) -> DataFrame:
     """For every hundredth embedding, the rows of other labels that nearly pass for one of its own."""
     return hard_negatives.mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def fingerprints_of_edits(texts: DataFrame) -> DataFrame:
+    """Fingerprints of documents and of their edited texts, and how alike both and the next documents are.
+
+    ``texts`` holds ``doc_id``, ``text``, ``edited_text`` and ``next_text``. A fingerprint is written as its
+    signatures in hexadecimal, in order.
+    """
+
+    def written(signatures: str):
+        return F.array_join(F.transform(signatures, F.hex), " ")
+
+    marks = texts.select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited_text", F.lit("")), 256).alias("edited_sha256"),
+        *(fingerprints.fingerprint(F.col(x)).alias(name) for x, name in (("text", "own"), ("edited_text", "edited"), ("next_text", "next"))),
+    )
+    return marks.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        written("own").alias("fingerprint"),
+        written("edited").alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
