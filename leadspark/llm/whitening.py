@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,16 +51,37 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    total = a + b
+    if total.dtype == np.int64 and (((a ^ total) & (b ^ total)) < 0).any():
+        raise OverflowError("vectors are too large to be summed exactly; use fewer steps")
+    return total
+
+
 def _totals(table: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of ``measure`` over the vectors of ``table``: each task adds up its own, Spark adds the tasks' sums."""
+    """Sum of ``measure``, a matrix, over the vectors of ``table``.
+
+    Each task adds up what it reads and sends one row for each row of the matrix; these are added by place.
+    """
+    names = ["at", "sums"]
+
+    def sent(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if totals:
+            yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(list(totals.values()))], names=names)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(_rows(batch.column(0))) for batch in batches if batch.num_rows)
-        if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["at", "value"])
+        parts = (measure(_rows(batch.column(0))) for batch in batches if batch.num_rows)
+        yield from sent(dict(enumerate(reduce(_add, parts, next(parts, np.empty((0, 0)))))))
+
+    def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, sums in zip(batch.column(0).to_pylist(), _rows(batch.column(1)) if batch.num_rows else ()):
+                totals[at] = _add(totals[at], sums) if at in totals else sums
+        yield from sent(totals)
 
-    summed = table.mapInArrow(add_up, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).toArrow().sort_by("at")
-    return summed.column("value").to_numpy()
+    schema = f"at int, sums array<{kind}>"
+    return _rows(table.mapInArrow(add_up, schema).repartition("at").mapInArrow(add_places, schema).toArrow().sort_by("at").column("sums").combine_chunks())
 
 
 def _products(vectors: np.ndarray) -> np.ndarray:
@@ -93,12 +115,12 @@ def fit_whitening(vectors: DataFrame, vector_column: str = "embedding", componen
         return None
     length, count = lengths
     single = single.where(F.size("vector") == length)
-    sums = [int(x) for x in _totals(single, lambda x: x.sum(axis=0), "long")]
+    sums = [int(x) for x in _totals(single, lambda x: x.sum(axis=0, keepdims=True), "long")[0]]
 
     # Centred on whole steps before multiplying; what is left of the mean is under half a step.
     middle = np.array([round(s / count) for s in sums])
     rest = np.array([s - int(m) * count for s, m in zip(sums, middle)]).astype(WIDE) / count
-    products = _totals(single, lambda x: _products(x - middle), "long").reshape(length, length)
+    products = _totals(single, lambda x: _products(x - middle), "long")
     covariance = products.astype(WIDE) / count - np.outer(rest, rest)
     variances, directions = refined_eigenvectors(covariance)
     variances = np.where(variances > length * np.finfo(np.float64).eps * variances[0], variances, 0)
@@ -107,7 +129,7 @@ def fit_whitening(vectors: DataFrame, vector_column: str = "embedding", componen
     fitted = Whitening(steps, count, tuple(sums), *(x[kept].astype(np.float64) for x in (directions.T, variances, explained)))
 
     whiten = _whitener(fitted)
-    covered = _totals(single, lambda x: (lambda z: z.T @ z)(np.nan_to_num(whiten(x))), "double").reshape(len(fitted.variances), -1) / count
+    covered = _totals(single, lambda x: (lambda z: z.T @ z)(np.nan_to_num(whiten(x))), "double") / count
     error = np.abs(covered - np.diag(fitted.variances > 0)).max(initial=0)
     return Whitening(**{**fitted.__dict__, "identity_error": float(error)})
 
