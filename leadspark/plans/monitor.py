@@ -23,11 +23,12 @@ from leadspark.config import (
 from leadspark.functions.features import parsed_feature
 from leadspark.operators import classification as cl
 from leadspark.operators import drift as dr
+from leadspark.operators.column_drift import compare_columns
 from leadspark.operators.priority import delivery_file_name
 from leadspark.session import ensure_checkpoint_dir, fresh_output_dir
-from leadspark.sources.lines import all_lines, history_lines, lines_of_files, manifest, period_lines
+from leadspark.sources.lines import NoFilesError, all_lines, history_lines, manifest, period_lines
 from leadspark.sources.scores import resolve_version, version_scores
-from leadspark.sources.tables import read_table
+from leadspark.sources.tables import read_table, spread_small
 
 
 def baseline_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -335,25 +336,26 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _feature_counts(lines: DataFrame, by: list[str]) -> DataFrame:
-    """How often each parsed value of each feature occurs: ``by..., feature, value, n``, materialised."""
-    ensure_checkpoint_dir(lines.sparkSession)
-    parsed = lines.select(*by, *[parsed_feature(f).cast("double").alias(f) for f in FEATURES])
-    values = parsed.unpivot(by, list(FEATURES), "feature", "value")
-    return values.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+def _parsed_lines(spark: SparkSession, base_dir: str, files: DataFrame) -> DataFrame:
+    """Distinct lines of the given files as ``period`` (the file's), ``history`` and the parsed ``features``.
 
+    Values are parsed before repeated lines are dropped, so no raw text is shuffled, unless the table is
+    so small that a few tasks read all of it.
+    """
+    named = files.select("file_id", F.col("partition").alias("period"), (F.col("mode") == "training").alias("history"))
+    if named.isEmpty():
+        raise NoFilesError("no training or period file in the manifest")
+    lines = spread_small(read_table(spark, base_dir, "campaign_base"), "rec_id").drop("period", "history").join(named, "file_id")
+    return lines.select("rec_id", "period", "history", F.array(*map(parsed_feature, FEATURES)).alias("features")).distinct()
 
-def feature_psi(spark: SparkSession, base_dir: str, period: str = DEFAULT_SCORED_PERIOD) -> DataFrame:
-    """PSI of every parsed input feature of the period against the history lines.
 
-    Both samples are parsed in one scan of the delivered lines and only value counts are kept.
-    """
+def feature_psi(spark: SparkSession, base_dir: str, period: str = DEFAULT_SCORED_PERIOD) -> DataFrame:
+    """PSI of every parsed input feature of the period against the history lines."""
     training = F.col("mode") == "training"
     asked = (F.col("mode") == "inference") & (F.col("partition") == F.lit(str(period)))
-    lines = lines_of_files(spark, base_dir, manifest(spark, base_dir).filter(training | asked), "training or period")
-    counts = _feature_counts(lines.withColumn("is_baseline", training), ["is_baseline"])
-    out = dr.compare_counts(counts, ["feature"], ["feature"], PSI_BUCKETS)
-    return out.select("feature", "psi", dr.psi_flag(F.col("psi")).alias("psi_flag"))
+    lines = _parsed_lines(spark, base_dir, manifest(spark, base_dir).filter(training | asked))
+    out = compare_columns(lines.withColumn("period", F.when(~F.col("history"), F.col("period"))), FEATURES, "period", "history", "features", PSI_BUCKETS)
+    return out.select(F.col("column").alias("feature"), "psi", dr.psi_flag(F.col("psi")).alias("psi_flag"))
 
 
 def feature_psi_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,14 +363,10 @@ def feature_psi_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The history's own months are compared with it too, as the reference level of the trend.
     """
-    lines = lines_of_files(spark, base_dir, manifest(spark, base_dir), "delivered")
-    named = lines.withColumns({"partition": F.col("file_partition"), "history": F.col("mode") == "training"})
-    counts = _feature_counts(named, ["partition", "history"])
-    every = counts.groupBy("partition", "feature", "value").agg(F.sum("n").alias("n")).withColumn("is_baseline", F.lit(False))
-    history = counts.filter("history").groupBy("feature", "value").agg(F.sum("n").alias("n")).withColumn("is_baseline", F.lit(True))
-    both = every.unionByName(history, allowMissingColumns=True)
-    out = dr.compare_counts(both, ["partition", "feature"], ["feature"], PSI_BUCKETS)
-    return out.select("partition", "feature", F.col("rows").alias("lines"), "psi", dr.psi_flag(F.col("psi")).alias("psi_flag"))
+    out = compare_columns(_parsed_lines(spark, base_dir, manifest(spark, base_dir)), FEATURES, "period", "history", "features", PSI_BUCKETS)
+    return out.select(
+        F.col("sample").alias("partition"), F.col("column").alias("feature"), F.col("rows").alias("lines"), "psi", dr.psi_flag(F.col("psi")).alias("psi_flag")
+    )
 
 
 def retrain_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
