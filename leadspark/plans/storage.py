@@ -11,6 +11,7 @@ from leadspark.config import FEATURES, LABEL, TEXT_COLUMNS
 from leadspark.functions import features as fx
 from leadspark.operators.ranking import running_totals
 from leadspark.session import fresh_output_dir, path_exists
+from leadspark.sources.lines import LINE_STORE
 from leadspark.sources.tables import read_table
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -128,6 +129,18 @@ def read_staged(spark: SparkSession, stage_dir: str) -> DataFrame:
     return stored.select(*STAGED_COLUMNS)
 
 
+def store_lines(spark: SparkSession, base_dir: str) -> str:
+    """Brings the base folder's line store up to date with the delivered files; returns its folder.
+
+    Jobs over the same base folder then read lines from the store, by period and without repeated
+    lines (see ``leadspark.sources.lines``). Files delivered later are read from the raw lines until
+    the store is brought up to date again.
+    """
+    store = os.path.join(base_dir, LINE_STORE)
+    load_incremental(spark, base_dir, store)
+    return store
+
+
 def load_raw_lines_incremental(
     spark: SparkSession, base_dir: str, stage_dir: str | None = None, batches: int = 4, stop_after: int | None = 1
 ) -> DataFrame:
@@ -143,4 +156,4 @@ def load_raw_lines_incremental(
     return read_staged(spark, stage_dir)
 
 
-__all__ = ["FEATURES", "load_incremental", "load_raw_lines_incremental", "read_staged", "store_period_scores"]
+__all__ = ["FEATURES", "load_incremental", "load_raw_lines_incremental", "read_staged", "store_lines", "store_period_scores"]

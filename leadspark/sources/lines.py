@@ -3,15 +3,26 @@
 A line belongs to the file that delivered it. History lines come from files whose manifest
 mode is ``training``; a scored period's lines come from ``inference`` files named for exactly
 that period. A line exported twice appears as exact copies and is kept once.
+
+Where the base folder holds a line store (see ``plans.storage.store_lines``) with all files that a job
+asks for, their lines are read from it: repeated lines are gone there already, and only the folders
+of the periods asked for are opened.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspark.config import FEATURES, LABEL, TEXT_COLUMNS
+from leadspark.session import path_exists
 from leadspark.sources.tables import read_table
 
+LINE_STORE = "line_store"
+
+
 class NoFilesError(RuntimeError):
     """Raised when a job needs delivered files and the manifest has none."""
 
@@ -32,10 +43,29 @@ def lines_of_files(
     """Each distinct line of the given files, with its file's name, period and mode."""
     if require and files.isEmpty():
         raise NoFilesError(f"no {what} file in the manifest")
+    stored = _stored_lines(spark, base_dir, files)
+    if stored is not None:
+        return stored
     named = files.select("file_id", "file_name", F.col("partition").alias("file_partition"), "mode")
     return read_table(spark, base_dir, "campaign_base").join(named, "file_id").dropDuplicates(["rec_id"])
 
 
+def _stored_lines(spark: SparkSession, base_dir: str, files: DataFrame) -> DataFrame | None:
+    """The files' lines from the base folder's line store, or None if it lacks the store or one of the files."""
+    store = os.path.join(base_dir, LINE_STORE)
+    if not path_exists(spark, os.path.join(store, "staged_lines")):
+        return None
+    loaded = spark.read.parquet(os.path.join(store, "loaded_files"))
+    if not files.join(loaded, "file_id", "left_anti").isEmpty():
+        return None
+    periods = [r["partition"] for r in files.select("partition").distinct().collect()]
+    lines = spark.read.parquet(os.path.join(store, "staged_lines")).filter(F.col("period").cast("string").isin(periods))
+    features = [F.col("features")[f].alias(f) for f in FEATURES]
+    return lines.select("rec_id", "file_id", "loaded_at", *TEXT_COLUMNS, *features, LABEL, "file_name", "file_partition").join(
+        files.select("file_id", "mode"), "file_id"
+    )
+
+
 def history_lines(spark: SparkSession, base_dir: str, require: bool = True) -> DataFrame:
     """Distinct lines of all training files."""
     return lines_of_files(spark, base_dir, manifest(spark, base_dir, mode="training"), "training", require)
