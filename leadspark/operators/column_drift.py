@@ -1,86 +1,42 @@
 """Drift of many columns at once, without sorting them and without a row for each value.
 
-The baseline's quantiles are found by selection. One pass counts each column's values by their leading
-bits, which tells the exact range of values that holds each wanted rank. A second pass keeps the
-values of these few ranges only. A last pass counts the values in each bin. All passes count
-whole batches of a column inside the tasks.
+The baseline's quantiles are found by selection (see :mod:`leadspark.operators.selection`). A last pass
+then counts the values in each bin, whole batches of a column at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadspark.config import PSI_BUCKETS, PSI_SHARE_FLOOR
-
-#: Bits of a double below the leading ones: sign, exponent and eight bits of the fraction lead.
-REST_BITS = 44
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Arrays of one length as the columns of a matrix."""
-    return np.ascontiguousarray(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).T)
-
-
-def _leading_bits(values: np.ndarray) -> np.ndarray:
-    """Leading bits of doubles as whole numbers in the order of the values."""
-    bits = (values + 0.0).view(np.int64)
-    return (bits ^ ((bits >> 63) & np.int64(2**63 - 1))) >> REST_BITS
-
-
-def _count_equal(values: DataFrame, select: Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``at, lead, value, n``: how often each value that ``select`` returns for a column occurs, with its leading bits."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, column in enumerate(_matrix(batch.column(0)) if batch.num_rows else ()):
-                found, n = np.unique(select(at, column), return_counts=True)
-                lead = found if found.dtype == np.int64 else _leading_bits(found)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), at, np.int32)), pa.array(lead), pa.array(found.astype(np.float64)), pa.array(n)], names=["at", "lead", "value", "n"])
-
-    return values.select("inputs").mapInArrow(count, "at int, lead long, value double, n long").groupBy("at", "lead", "value").agg(F.sum("n").alias("n"))
+from leadspark.operators.selection import Found, matrix, values_at
 
 
 def edges_of_columns(values: DataFrame, size: int, k: int = PSI_BUCKETS) -> list[list[float]]:
     """The k+1 exact quantile edges of each column, as :func:`~leadspark.operators.drift.quantile_edges` gives them.
 
     ``values`` holds one array ``inputs`` of ``size`` doubles a row, none of them null or NaN; it is read
-    twice. Without rows there are no edges. The driver gets a count for each leading bits that occur.
+    twice. Without rows there are no edges.
     """
-    counted = _count_equal(values, lambda at, column: _leading_bits(column)).select("at", "lead", "n").toArrow().sort_by([("at", "ascending"), ("lead", "ascending")])
-    if not counted.num_rows:
-        return [[] for _ in range(size)]
-    places, leads, n = (counted.column(x).to_numpy() for x in ("at", "lead", "n"))
-    rows = int(n[places == 0].sum())
-    # Position 1 + j(n-1)/k of the sorted column, and the next one where it lies between two.
-    steps = [divmod(j * (rows - 1), k) for j in range(k + 1)]
-    wanted = np.unique([1 + whole + more for whole, part in steps for more in (0, int(part > 0))])
-    ranges, kept = [], []
-    for at in range(size):
-        own = slice(*np.searchsorted(places, [at, at + 1]))
-        upto = np.cumsum(n[own])
-        holding = np.searchsorted(upto, wanted)
-        kept.append(leads[own][np.unique(holding)])
-        ranges += [(at, int(leads[own][x]), int(upto[x] - n[own][x]), wanted[holding == x].tolist()) for x in np.unique(holding)]
-    # A few ranges for each column.
-    held = F.broadcast(values.sparkSession.createDataFrame(ranges, "at int, lead long, below long, wanted array<long>"))
-    inside = _count_equal(values, lambda at, column: column[np.isin(_leading_bits(column), kept[at])])
-    upto = F.col("below") + F.sum("n").over(Window.partitionBy("at", "lead").orderBy("value"))
-    found = inside.join(held, ["at", "lead"]).withColumn("upto", upto)
-    covered = F.filter("wanted", lambda p: (p <= F.col("upto")) & (p > F.col("upto") - F.col("n")))
-    at_position = {(r["at"], p): r["value"] for r in found.select("at", "value", covered.alias("covered")).where(F.size("covered") > 0).collect() for p in r["covered"]}
-
-    def edge(at: int, whole: int, part: int) -> float:
-        low, high = at_position[at, 1 + whole], at_position[at, 1 + whole + int(part > 0)]
+
+    def steps(rows: int) -> list[tuple[int, int]]:
+        """Place j(n-1)/k of the sorted column, from 0, as a whole number and k-ths."""
+        return [divmod(j * (rows - 1), k) for j in range(k + 1)]
+
+    rows, found = values_at(values, size, lambda rows: [1 + whole + more for whole, part in steps(rows) for more in (0, int(part > 0))])
+
+    def edge(column: dict[int, Found], whole: int, part: int) -> float:
+        low, high = column[1 + whole].value, column[1 + whole + int(part > 0)].value
         return low if low == high else low + (high - low) * (part / k)
 
-    return [[edge(at, *step) for step in steps] for at in range(size)]
+    return [[edge(column, *step) for step in steps(rows)] if column else [] for column in found]
 
 
 def _equal_width(ranges: list[tuple[float | None, float | None]], k: int) -> list[float]:
@@ -112,7 +68,7 @@ def _count_bins(values: DataFrame, columns: Sequence[str], common: Mapping[str,
             samples = batch.column(0).dictionary_encode()
             names, codes = samples.dictionary.to_pylist(), samples.indices.fill_null(len(samples.dictionary)).to_numpy()
             baseline = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for at, (column, value) in enumerate(zip(columns, _matrix(batch.column(2)))):
+            for at, (column, value) in enumerate(zip(columns, matrix(batch.column(2)))):
                 if column in common:
                     bin_no = bins(value, common[column])
                     counts = np.bincount(codes * (k + 1) + bin_no, minlength=(len(names) + 1) * (k + 1)).reshape(-1, k + 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from leadspark.config import DELIVERY_COLUMNS, DELIVERY_TABLE, GROUP_COUNT, GROU
 from leadspark.functions import features as fx
 from leadspark.functions.text import null_if_token, zero_pad_code
 from leadspark.operators.ranking import ordinal_rank
+from leadspark.operators.selection import row_at
 
 
 def with_tlv(lines: DataFrame, prob: str = "prob") -> DataFrame:
@@ -52,13 +54,29 @@ def tlv_ranks(scored: DataFrame, key: str = "rec_id", buckets: int | None = None
     return ranked.unionByName(missing)
 
 
-def with_groups(scored: DataFrame, key: str = "rec_id", buckets: int | None = None) -> DataFrame:
-    """Adds ``tlv_rank`` and ``grupo_ejec_tlv``: group 1 holds the highest TLV, 10 the lowest."""
-    ranked = tlv_ranks(scored, key, buckets)
-    return ranked.withColumn(
-        "grupo_ejec_tlv",
-        F.when(F.col("tlv_rank").isNotNull(), group_of_rank(F.col("tlv_rank"), F.col("tlv_lines"))),
-    )
+def with_groups(scored: DataFrame, key: str = "rec_id") -> DataFrame:
+    """Adds ``grupo_ejec_tlv``: group 1 holds the highest TLV, 10 the lowest; ties go by ``key``.
+
+    Only the line that opens each group is sought; every line is then compared with these few, so none
+    is sorted or sent anywhere. ``scored`` is evaluated once more to find them. ``key`` is a whole number
+    below 2^53.
+    """
+    tlv = F.col("puntuacion_tlv")
+    slim = scored.select("puntuacion_tlv", key).where(tlv.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def opening_ranks(n: int) -> list[int]:
+        """The first rank r with 1000(r-1) > c(n-1), for each cut c that a rank passes."""
+        return [r for c in GROUP_CUTS_PER_MILLE if (r := c * (n - 1) // 1000 + 2) <= n]
+
+    try:
+        n, opening = row_at(slim, tlv, F.col(key), opening_ranks)
+    finally:
+        slim.unpersist()
+    passed = F.lit(0)
+    for value, first_key in (opening[r] for r in opening_ranks(n)):
+        is_past = tlv >= F.lit(value) if first_key is None else (tlv > F.lit(value)) | ((tlv == F.lit(value)) & (F.col(key) >= F.lit(int(first_key))))
+        passed = passed + is_past.cast("int")
+    return scored.withColumn("grupo_ejec_tlv", F.when(tlv.isNotNull(), F.lit(GROUP_COUNT) - passed).cast("int"))
 
 
 def best_per_customer(scored: DataFrame, customer: str = "key_value", key: str = "rec_id") -> DataFrame:
@@ -151,7 +169,7 @@ def sketch_groups(
     qs = [i / resolution for i in range(1, resolution)]
     sketch = has.agg(F.percentile_approx("puntuacion_tlv", qs, accuracy).alias("q")).first()["q"] or []
     cuts = sorted({float(v) for v in sketch if v == v and abs(v) != float("inf")})
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="puntuacion_tlv", outputCol="_bucket", handleInvalid="keep").transform(has)
     sizes = sorted((int(r["_bucket"]), int(r["n"])) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
     n = sum(c for _, c in sizes)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from leadspark.config import (
 )
 from leadspark.functions import features as fx
 from leadspark.functions.text import is_missing, is_number, null_if_token
-from leadspark.operators.ranking import ordinal_rank
+from leadspark.operators.selection import values_at
 from leadspark.plans.registry import latest_version
 from leadspark.session import fresh_output_dir
 from leadspark.sources.lines import all_lines, history_lines, period_lines
@@ -175,28 +176,28 @@ def with_split(lines: DataFrame, seed: int = SPLIT_SEED, share_percent: int = TE
     """Adds ``split``: per class, lines ordered by md5('seed:' + rec_id) then rec_id; the first
     quota are ``test``, the rest ``train``.
 
-    The class table is tiny (one row per label); the order inside each class comes from an
-    exact range-bucketed rank, so no class is ever gathered in one task.
+    Only the last test line of each class is sought; every line is then compared with it, so none is
+    sorted or sent anywhere. ``lines`` is evaluated once more to find them.
     """
-    per_class = lines.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()
-    # Same class order as the ascending sort below: a null label first.
-    counts = sorted(((r[LABEL], r["n"]) for r in per_class), key=lambda lc: (lc[0] is not None, lc[0] or 0))
-    quotas = split_quotas(counts, share_percent)
-    starts, acc = {}, 0
-    for label, c in counts:
-        starts[label] = acc
-        acc += c
-    spark = lines.sparkSession
-    plan = spark.createDataFrame(
-        [(label, starts[label], quotas[label]) for label, _ in counts], f"{LABEL} int, _start long, _quota long"
-    )
-    hashed = lines.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("rec_id").cast("string"))))
-    ranked = ordinal_rank(hashed, [F.col(LABEL).asc(), F.col("_h").asc(), F.col("rec_id").asc()], "_r")
-    # One row per label.
-    plan = F.broadcast(plan.withColumnRenamed(LABEL, "_label"))
-    joined = ranked.join(plan, ranked[LABEL].eqNullSafe(plan["_label"])).drop("_label")
-    split = F.when(F.col("_r") - F.col("_start") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train"))
-    return joined.withColumn("split", split).drop("_h", "_r", "_start", "_quota")
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("rec_id").cast("string")))
+    # The first 13 digits make a number that a double holds exactly.
+    place = F.conv(F.substring(digest, 1, 13), 16, 10).cast("double")
+    slim = lines.select(LABEL, "rec_id", digest.alias("digest"), place.alias("place")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One row per label, a null label first.
+        counts = [(r[LABEL], r["n"]) for r in slim.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).orderBy(F.col(LABEL).asc_nulls_first()).collect()]
+        is_test = F.lit(False)
+        for label, quota in split_quotas(counts, share_percent).items():
+            if quota:
+                own = slim.where(F.col(LABEL).eqNullSafe(F.lit(label)))
+                last = values_at(own.select(F.array("place").alias("inputs")), 1, lambda _, quota=quota: [quota])[1][0][quota]
+                # Lines that agree in 13 digits are very few.
+                same = own.where(F.col("place") == last.value).orderBy("digest", "rec_id").select("digest", "rec_id").collect()[quota - last.first]
+                before = (digest < same["digest"]) | ((digest == same["digest"]) & (F.col("rec_id") <= same["rec_id"]))
+                is_test = is_test | (F.col(LABEL).eqNullSafe(F.lit(label)) & before)
+    finally:
+        slim.unpersist()
+    return lines.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:

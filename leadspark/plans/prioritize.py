@@ -66,11 +66,10 @@ def prioritised_lines(
     base_dir: str,
     period: str,
     version: int | None,
-    buckets: int | None = None,
     scores: DataFrame | None = None,
 ) -> DataFrame:
-    """Scored lines with TLV, exact ascending TLV rank and execution group."""
-    return pr.with_groups(pr.with_tlv(scored_lines(spark, base_dir, period, version, scores)), buckets=buckets)
+    """Scored lines with TLV and execution group."""
+    return pr.with_groups(pr.with_tlv(scored_lines(spark, base_dir, period, version, scores)))
 
 
 def tlv_score(spark: SparkSession, base_dir: str, period: str = DEFAULT_SCORED_PERIOD, version: int | None = None) -> DataFrame:
