@@ -14,12 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadspark.config import DEFAULT_SCORED_PERIOD, DELIVERY_COLUMNS, DELIVERY_DESTINATIONS, DELIVERY_TABLE
+from leadspark.config import DEFAULT_SCORED_PERIOD, DELIVERY_TABLE
 from leadspark.functions.text import null_if_token
 from leadspark.operators import priority as pr
+from leadspark.plans.delivery import deliver, delivered_rows, staged_rows
 from leadspark.session import fresh_output_dir
 from leadspark.sources.lines import period_lines
 from leadspark.sources.scores import resolve_version, version_scores
+from leadspark.sources.tables import read_table
 
 BUSINESS_TEXT = ("partition", "key_value", "codunicocli", "grp_campecs06m", "prob_value_contact", "monto")
 
@@ -152,44 +154,6 @@ def write_prioritised_lines(lines: DataFrame, path: str, period: str) -> None:
     )
 
 
-def write_delivery_file(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Pipe-delimited with a header, in contact order; empty text stays an empty field.
-
-    By default Spark writes a folder of parts whose names follow the contact order; with
-    ``single_file`` the ordered rows are gathered into one part.
-    """
-    ordered = rows.orderBy("orden")
-    if single_file:
-        ordered = ordered.coalesce(1)
-    (
-        ordered.write.mode("errorifexists")
-        .option("header", True)
-        .option("sep", "|")
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .csv(path)
-    )
-
-
-def write_replicas(
-    spark: SparkSession, rows: DataFrame, out_dir: str, file_name: str, single_file: bool = False
-) -> DataFrame:
-    """Writes the delivery rows once to a staging table, then the same file to every destination.
-
-    Returns, per destination, what it holds when read back: file name, data rows and header.
-    """
-    staged_path = os.path.join(out_dir, "staged_delivery", file_name)
-    rows.select(*DELIVERY_COLUMNS).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    report = []
-    for destination in DELIVERY_DESTINATIONS:
-        path = os.path.join(out_dir, "replica", destination, file_name)
-        write_delivery_file(staged, path, single_file)
-        back = spark.read.option("header", True).option("sep", "|").csv(path)
-        report.append((destination, file_name, back.count(), "|".join(back.columns)))
-    return spark.createDataFrame(report, "destination string, file_name string, data_rows bigint, header string")
-
-
 def prioritize_period(
     spark: SparkSession,
     base_dir: str,
@@ -210,8 +174,8 @@ def prioritize_period(
     lines, rows = delivery(spark, base_dir, period, version, table_name, run_date, scores)
     write_prioritised_lines(lines, os.path.join(out_dir, "tlv_output"), period)
     file_name = pr.delivery_file_name(table_name, period)
-    write_replicas(spark, rows, out_dir, file_name)
-    return spark.read.parquet(os.path.join(out_dir, "staged_delivery", file_name))
+    deliver(spark, rows, out_dir, file_name)
+    return staged_rows(spark, out_dir, file_name)
 
 
 def write_replica(
@@ -226,7 +190,30 @@ def write_replica(
     """Writes the period's delivery file to every destination and reports what each holds."""
     out_dir = out_dir or fresh_output_dir(spark, "replica")
     _, rows = delivery(spark, base_dir, period, version, table_name, run_date)
-    return write_replicas(spark, rows, out_dir, pr.delivery_file_name(table_name, period))
+    return deliver(spark, rows, out_dir, pr.delivery_file_name(table_name, period))
+
+
+def redeliver_period(
+    spark: SparkSession,
+    base_dir: str,
+    period: str = DEFAULT_SCORED_PERIOD,
+    version: int | None = None,
+    table_name: str = DELIVERY_TABLE,
+    run_date: dt.date | str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Delivers the period with its champion's scores and then again with another version's.
+
+    ``version`` is by default the newest one that scored the period. Returns what the destinations hold
+    afterwards: the second delivery only.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "redelivery")
+    if version is None:
+        scored = read_table(spark, base_dir, "period_scores").filter(F.col("partition") == F.lit(str(period)))
+        version = scored.agg(F.max("version_id")).first()[0]
+    for scores_of in (None, version):
+        write_replica(spark, base_dir, period, scores_of, table_name, run_date, out_dir)
+    return delivered_rows(spark, out_dir, pr.delivery_file_name(table_name, period))
 
 
 # Campaign report queries over the prioritised lines of a period.

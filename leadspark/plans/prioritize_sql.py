@@ -29,9 +29,9 @@ def period_lines_cte(period: str) -> str:
     lines AS (SELECT DISTINCT ON (rec_id) b.* FROM campaign_base b JOIN files USING (file_id))"""
 
 
-def scored_cte(period: str) -> str:
+def scored_cte(period: str, version: str = "min") -> str:
     return f"""{period_lines_cte(period)},
-    v AS (SELECT min(version_id) AS version_id FROM period_scores WHERE partition = '{period}'),
+    v AS (SELECT {version}(version_id) AS version_id FROM period_scores WHERE partition = '{period}'),
     s AS (SELECT rec_id, predictions FROM period_scores JOIN v USING (version_id)),
     scored AS (
       SELECT l.rec_id,
@@ -114,6 +114,13 @@ PRIORITIZE_PERIOD_SQL = (
     + f", orden, {_PAD} AS variable1, monto AS variable2, '' AS variable3 FROM ordered"
 )
 
+REDELIVER_PERIOD_SQL = (
+    f"WITH {scored_cte(_P, 'max')} SELECT destination, "
+    + _LAYOUT.replace("codmes_col", "partition")
+    + f", orden, {_PAD} AS variable1, monto AS variable2, CAST(NULL AS VARCHAR) AS variable3 "
+    "FROM ordered CROSS JOIN (VALUES ('s3'), ('athena'), ('onpremise')) AS d(destination)"
+)
+
 GROUP_DISTRIBUTION_SQL = (
     f"WITH {scored_cte(_P)} SELECT grupo_ejec_tlv, count(*) AS rows FROM grouped "
     "WHERE grupo_ejec_tlv IS NOT NULL GROUP BY 1 ORDER BY 1"

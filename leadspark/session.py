@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "leadspark.output.dir"
@@ -72,3 +73,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any storage that Spark reads."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def numbers_in(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers claimed in ``folder``, ascending; none if it doesn't exist."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(int(x.getPath().getName()) for x in files.listStatus(at)) if files.exists(at) else []
+
+
+def _create_new(spark: SparkSession, path: str) -> bool:
+    """Creates an empty file; False if it exists. Of callers at the same time, one gets True."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(at.getParent())
+    if files.getUri().getScheme() == "file":  # Hadoop looks for a local file before it creates it, which leaves a gap
+        try:
+            os.close(os.open(at.toUri().getPath(), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        files.create(at, False).close()
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def claim_number(spark: SparkSession, folder: str, number: int | None = None, above: int = 0) -> int | None:
+    """Claims ``number``, or else the next free one above ``above`` and all claimed so far.
+
+    A claim is an empty file that only one caller can create, so runs at the same time get different
+    numbers. Returns None if ``number`` was claimed before.
+    """
+    wanted = number or max([above, *numbers_in(spark, folder)]) + 1
+    while not _create_new(spark, os.path.join(folder, str(wanted))):
+        if number is not None:
+            return None
+        wanted += 1
+    return wanted

@@ -3,6 +3,7 @@
 import pytest
 
 from leadspark.plans import monitor, monitor_sql, prepare, prepare_sql, prioritize, prioritize_sql, storage, storage_sql
+from leadspark.plans.delivery import delivered_path
 from oracle import assert_same
 
 PAIRS = {
@@ -15,7 +16,7 @@ PAIRS = {
     **{n: (prioritize, prioritize_sql) for n in [
         "attach_scores", "tlv_score", "ordinal_rank_tlv", "execution_groups", "best_per_customer", "contact_order",
         "replica_layout", "prioritize_period", "group_distribution", "amount_by_group", "group_report",
-        "campaign_kpis", "top_customers"]},
+        "campaign_kpis", "top_customers", "redeliver_period"]},
     **{n: (monitor, monitor_sql) for n in [
         "attach_labels", "scan_period_labels", "roc_auc", "recall_at_threshold", "score_deciles", "decile_counts",
         "recall_by_decile", "quantile_edges", "equal_width_edges", "psi_bin_shares", "psi_score", "drift_status",
@@ -73,6 +74,6 @@ def test_delivery_files_read_back_equal_the_rows(spark, sf001, tmp_path):
     rows = prioritize.contact_list(spark, sf001, run_date="2027-01-12").count()
     assert {r.data_rows for r in report} == {rows}
     assert {r.file_name for r in report} == {"scr_ec_omnicanal_202612.txt"}
-    back = spark.read.option("header", True).option("sep", "|").csv(str(tmp_path / "replica" / "s3" / report[0].file_name))
+    back = spark.read.option("header", True).option("sep", "|").csv(delivered_path(spark, str(tmp_path), "s3", report[0].file_name))
     ordered = [int(r.orden) for r in back.collect()]
     assert ordered == list(range(1, rows + 1))
