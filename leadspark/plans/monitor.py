@@ -213,18 +213,30 @@ def monitoring_metrics(
     return spark.createDataFrame([row], METRICS_SCHEMA)
 
 
-def write_monitoring(spark: SparkSession, metrics: DataFrame, labelled: DataFrame, out_dir: str) -> dict:
-    """Writes the metrics as one JSON record (null fields kept) and, with labels, the decile table."""
+def write_monitoring(spark: SparkSession, metrics: DataFrame, labelled: DataFrame, out_dir: str, period: str) -> dict:
+    """Stores the period's metrics as one JSON record (null fields kept) and, with labels, its decile table.
+
+    Both tables are kept by period: monitoring a period again replaces its own part only.
+    """
     row = metrics.first().asDict()
-    metrics.coalesce(1).write.option("ignoreNullFields", False).json(
-        os.path.join(out_dir, "monitoring_metrics")
-    )
+
+    def by_period(table: DataFrame):
+        tagged = table.withColumn("period", F.lit(str(period))).coalesce(1)
+        return tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period")
+
+    by_period(metrics).option("ignoreNullFields", False).json(os.path.join(out_dir, "monitoring_metrics"))
     if row["labelled"]:
         table = cl.recall_by_decile(cl.decile_counts(cl.with_deciles(labelled)))
-        table.coalesce(1).write.option("header", True).csv(os.path.join(out_dir, "recall_by_decile"))
+        by_period(table).option("header", True).csv(os.path.join(out_dir, "recall_by_decile"))
     return row
 
 
+def read_monitoring(spark: SparkSession, out_dir: str, period: str) -> DataFrame:
+    """The period's stored metrics record."""
+    stored = spark.read.schema(f"{METRICS_SCHEMA}, period string").json(os.path.join(out_dir, "monitoring_metrics"))
+    return stored.filter(F.col("period") == str(period)).drop("period")
+
+
 def monitor_period(
     spark: SparkSession,
     base_dir: str,
@@ -242,8 +254,8 @@ def monitor_period(
     labelled = labelled_lines(spark, base_dir, period, version)
     metrics = monitoring_metrics(comparison, labelled, threshold)
     out_dir = out_dir or fresh_output_dir(spark, "monitoring")
-    write_monitoring(spark, metrics, labelled, out_dir)
-    return spark.read.json(os.path.join(out_dir, "monitoring_metrics"), schema=metrics.schema)
+    write_monitoring(spark, metrics, labelled, out_dir, period)
+    return read_monitoring(spark, out_dir, period)
 
 
 def score_summary(spark: SparkSession, base_dir: str) -> DataFrame:

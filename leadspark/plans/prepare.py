@@ -290,9 +290,15 @@ def prepare_period_sets(
 ) -> DataFrame:
     """One scored period's lines to cleaned, encoded inputs; writes them and returns them."""
     out_dir = out_dir or fresh_output_dir(spark, "period_sets")
-    paths = write_period_sets(period_sets(spark, base_dir, period), out_dir, period)
-    features = spark.read.parquet(paths["features"]).filter(F.col("period") == str(period)).drop("period")
-    business = spark.read.parquet(paths["business"]).filter(F.col("period") == str(period)).drop("period")
+    write_period_sets(period_sets(spark, base_dir, period), out_dir, period)
+    return read_period_sets(spark, out_dir, period)
+
+
+def read_period_sets(spark: SparkSession, out_dir: str, period: str) -> DataFrame:
+    """One period's inputs as ``prepare_period_sets`` stored them."""
+    features, business = (
+        spark.read.parquet(os.path.join(out_dir, name)).filter(F.col("period") == str(period)).drop("period") for name in ("features", "business")
+    )
     return features.join(business, "rec_id")
 
 

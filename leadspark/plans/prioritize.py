@@ -119,6 +119,13 @@ def replica_layout(
     return lines.select("rec_id", *pr.replica_columns(table_name, run_date))
 
 
+def checked_lines(spark: SparkSession, base_dir: str, period: str, version: int | None, scores: DataFrame | None = None) -> DataFrame:
+    """The period's prioritised lines; fails when any of its lines has no score or several."""
+    # Lines without an amount get no TLV, so grouping alone would never look at their scores.
+    scored_lines(spark, base_dir, period, version, scores).agg(F.max("prob")).first()
+    return prioritised_lines(spark, base_dir, period, version, scores)
+
+
 def delivery(
     spark: SparkSession,
     base_dir: str,
@@ -129,9 +136,7 @@ def delivery(
     scores: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(prioritised lines, delivery rows) of a period; fails when any of its lines has no score or several."""
-    # Lines without an amount get no TLV, so ranking alone would never look at their scores.
-    scored_lines(spark, base_dir, period, version, scores).agg(F.max("prob")).first()
-    lines = prioritised_lines(spark, base_dir, period, version, scores=scores)
+    lines = checked_lines(spark, base_dir, period, version, scores)
     keep = ["rec_id", "partition", "key_value", "codunicocli", "prob", "monto", "puntuacion_tlv", "grupo_ejec_tlv"]
     rows = pr.delivery_rows(lines.select(*keep), table_name, run_date)
     return lines, rows
