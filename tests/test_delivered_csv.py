@@ -1,6 +1,8 @@
 """Delivered CSV files with differently ordered and missing header columns (files built here)."""
 
+from leadspark.config import FEATURES, LABEL, TEXT_COLUMNS
 from leadspark.sources.delivered_csv import parse_files, read_history_csv, read_period_csv
+from oracle import normalised, spark_rows
 
 
 def write(folder, name, text):
@@ -27,3 +29,13 @@ def test_quotes_line_breaks_and_blank_lines(spark):
     text = '\ufeffb,"a",z\r\n"1,5",x,9\r\n\r\n,"say ""hi""\nthere"\r\n"", y ,'
     rows = parse_files(spark.createDataFrame([("f", text), ("empty", "")], "file_name string, content string"), ["a", "b", "c"])
     assert [tuple(r) for r in rows.collect()] == [("f", "x", "1,5", None), ("f", 'say "hi"\nthere', None, None), ("f", " y ", None, None)]
+
+
+def test_stored_files_read_like_their_texts(spark, sf001, tmp_path):
+    files = spark.read.parquet(f"{sf001}/delivered_csv.parquet").select("file_name", "content")
+    for name, content in files.collect():
+        (tmp_path / name).write_bytes(content.encode())
+    columns = [*TEXT_COLUMNS, *FEATURES, LABEL]
+    found = read_history_csv(spark, str(tmp_path))
+    assert normalised(spark_rows(found)[1]) == normalised(spark_rows(parse_files(files, columns))[1])
+    assert found.columns == ["file_name", *columns]
