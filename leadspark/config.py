@@ -25,6 +25,9 @@ FEATURES: tuple[str, ...] = tuple(
 )
 
 # Lending-entity category: the one kept value, the catch-all, and the indicator columns.
+# The customer key that stands for all customers without a document.
+UNIDENTIFIED_KEY = "00000000"
+
 ENTITY_COLUMN = "ent_1erlntcrallsfm01"
 ENTITY_KEPT = ("INTERBANK",)
 ENTITY_OTHER = "OTRO"

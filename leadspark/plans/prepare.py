@@ -27,6 +27,7 @@ from leadspark.config import (
 )
 from leadspark.functions import features as fx
 from leadspark.functions.text import is_missing, is_number, null_if_token
+from leadspark.operators.alignment import align_columns
 from leadspark.operators.selection import values_at
 from leadspark.plans.registry import latest_version
 from leadspark.session import fresh_output_dir
@@ -370,6 +371,25 @@ def aligned_long(prepared: DataFrame, feature_columns: list[str]) -> DataFrame:
     )
 
 
+def align_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and test lines prepared for different model versions, given the same inputs in the same order.
+
+    The train lines have the inputs of the version with the fewest features, the test lines those of the
+    version with the most.
+    """
+    listed = _registry(spark, base_dir).select("version_id", F.array_distinct("feature_columns").alias("names"))
+    fewest, most = (listed.orderBy(order, "version_id").first()["names"] for order in (F.size("names"), -F.size("names")))
+    inputs = {f: fx.rounded_feature(f) for f in FEATURES} | dict(zip(ENTITY_INDICATORS, fx.entity_indicators()))
+    lines = with_split(history_lines(spark, base_dir))
+
+    def prepared(split: str, names: list[str]) -> DataFrame:
+        values = [inputs.get(c, F.lit(0)).cast("double").alias(c) for c in names]
+        return lines.where(F.col("split") == split).select("rec_id", "split", *values)
+
+    train, test = align_columns(prepared("train", fewest), prepared("test", most), ("rec_id", "split"))
+    return train.unionAll(test).select("rec_id", "split", F.array(*[F.col(f"`{c}`") for c in train.columns[2:]]).alias("feature_values"))
+
+
 def model_info(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the registry records of the newest version: accuracy, settings, features and libraries."""
     newest = latest_model(spark, base_dir)

@@ -183,3 +183,16 @@ PREPARE_PERIOD_SETS_SQL = (
     + ", ".join(f"{nulled(c)} AS {c}" for c in _BUSINESS)
     + " FROM lines"
 )
+
+ALIGN_TRAIN_TEST_SQL = f"""WITH r AS ({ROUND_MODEL_INPUTS_SQL}), s AS ({STRATIFIED_SPLIT_SQL}),
+    v AS (SELECT version_id, list_distinct(feature_columns) AS names FROM model_registry),
+    few AS (SELECT 'train' AS split, names FROM v ORDER BY len(names), version_id LIMIT 1),
+    most AS (SELECT 'test' AS split, names FROM v ORDER BY len(names) DESC, version_id LIMIT 1),
+    own AS (SELECT * FROM few UNION ALL SELECT * FROM most),
+    common AS (SELECT DISTINCT unnest(names) AS name FROM own),
+    vals AS (SELECT rec_id, unnest(map_keys(features)) AS name, unnest(map_values(features)) AS value FROM r
+             UNION ALL SELECT rec_id, 'ent_1erlntcrallsfm01_INTERBANK', ent_1erlntcrallsfm01_INTERBANK FROM r
+             UNION ALL SELECT rec_id, 'ent_1erlntcrallsfm01_OTRO', ent_1erlntcrallsfm01_OTRO FROM r)
+SELECT s.rec_id, s.split, list(CASE WHEN list_contains(own.names, c.name) THEN coalesce(x.value, 0.0) ELSE 0.0 END ORDER BY c.name) AS feature_values
+FROM s JOIN own USING (split) CROSS JOIN common c LEFT JOIN vals x ON x.rec_id = s.rec_id AND x.name = c.name
+GROUP BY s.rec_id, s.split"""

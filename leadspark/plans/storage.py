@@ -11,6 +11,7 @@ from leadspark.config import FEATURES, LABEL, TEXT_COLUMNS
 from leadspark.functions import features as fx
 from leadspark.operators.ranking import running_totals
 from leadspark.session import fresh_output_dir, path_exists
+from leadspark.sources.delivered_csv import parse_files
 from leadspark.sources.lines import LINE_STORE
 from leadspark.sources.tables import read_table
 
@@ -156,4 +157,40 @@ def load_raw_lines_incremental(
     return read_staged(spark, stage_dir)
 
 
-__all__ = ["FEATURES", "load_incremental", "load_raw_lines_incremental", "read_staged", "store_lines", "store_period_scores"]
+def verify_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the staged lines of each delivered CSV file are exactly the lines that the file holds.
+
+    Lines are compared whole, repeats included, whatever their order. Those left over on either side are
+    written under ``out_dir`` (a fresh folder by default), by side, with the number of their copies.
+    """
+    columns = (*TEXT_COLUMNS, *FEATURES, LABEL)
+    files = read_table(spark, base_dir, "delivered_csv")
+    delivered = parse_files(files.select(F.col("file_id").cast("string").alias("file_name"), "content"), columns).select(
+        F.col("file_name").cast("long").alias("file_id"), *columns[:-1], F.col(LABEL).try_cast("double").cast("int").alias(LABEL)
+    )
+    # Only the files kept in the landing area are compared: their ids are few next to the lines.
+    staged = read_table(spark, base_dir, "campaign_base").join(files.select("file_id"), "file_id", "left_semi")
+
+    def lines(rows: DataFrame, side: int) -> DataFrame:
+        values = F.array(*[F.nullif(F.col(c).cast("string"), F.lit("")) for c in columns])
+        return rows.select("file_id", values.alias("line"), F.lit(side).alias("delivered"), F.lit(1 - side).alias("staged"))
+
+    counted = lines(delivered, 1).unionAll(lines(staged, 0)).groupBy("file_id", "line").agg(F.sum("delivered").alias("delivered"), F.sum("staged").alias("staged"))
+    path = os.path.join(out_dir or fresh_output_dir(spark, "verify_load"), "compared_lines")
+    matched = F.least("delivered", "staged")
+    over = F.col("delivered") - F.col("staged")
+    side = F.when(over > 0, "only_delivered").when(over < 0, "only_staged").otherwise("matched")
+    # Matched lines are kept as numbers, lines left over with their text.
+    counted.select(
+        "file_id", "delivered", "staged", matched.alias("matched"), F.abs(over).alias("copies_over"), F.when(over != 0, F.col("line")).alias("line"), side.alias("side")
+    ).write.partitionBy("side").parquet(path)
+    sums = spark.read.parquet(path).groupBy("file_id").agg(*[F.sum(c).alias(c) for c in ("delivered", "staged", "matched")])
+    n = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("delivered", "staged", "matched")}
+    return files.select("file_id", "file_name").join(sums, "file_id", "left").select(
+        "file_id", "file_name", n["delivered"].alias("csv_lines"), n["staged"].alias("staged_lines"), n["matched"].alias("matched"),
+        (n["delivered"] - n["matched"]).alias("only_delivered"), (n["staged"] - n["matched"]).alias("only_staged"),
+        ((n["delivered"] == n["matched"]) & (n["staged"] == n["matched"])).alias("load_ok"),
+    )
+
+
+__all__ = ["FEATURES", "load_incremental", "load_raw_lines_incremental", "read_staged", "store_lines", "store_period_scores", "verify_load"]

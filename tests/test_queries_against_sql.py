@@ -2,7 +2,7 @@
 
 import pytest
 
-from leadspark.plans import monitor, monitor_sql, prepare, prepare_sql, prioritize, prioritize_sql, storage, storage_sql
+from leadspark.plans import customers, customers_sql, monitor, monitor_sql, prepare, prepare_sql, prioritize, prioritize_sql, storage, storage_sql
 from leadspark.plans.delivery import delivered_path
 from oracle import assert_same
 
@@ -12,7 +12,7 @@ PAIRS = {
         "parse_numeric_features", "round_model_inputs", "scan_history", "scan_period", "scan_scores",
         "check_training_labels", "feature_alignment_report", "auc_decay", "latest_model", "align_to_model_features",
         "reconcile_files", "validate_raw_lines", "feature_quality_report", "stratified_split",
-        "prepare_training_sets", "prepare_period_sets"]},
+        "prepare_training_sets", "prepare_period_sets", "align_train_test"]},
     **{n: (prioritize, prioritize_sql) for n in [
         "attach_scores", "tlv_score", "ordinal_rank_tlv", "execution_groups", "best_per_customer", "contact_order",
         "replica_layout", "prioritize_period", "group_distribution", "amount_by_group", "group_report",
@@ -22,6 +22,7 @@ PAIRS = {
         "recall_by_decile", "quantile_edges", "equal_width_edges", "psi_bin_shares", "psi_score", "drift_status",
         "monitor_period", "score_summary", "psi_by_period", "auc_by_period", "champion_challenger", "feature_psi",
         "retrain_decisions"]},
+    **{n: (customers, customers_sql) for n in ["recover_customer_keys", "customer_history_features", "segment_performance"]},
     **{n: (storage, storage_sql) for n in ["store_period_scores", "load_raw_lines_incremental"]},
 }
 
@@ -52,6 +53,11 @@ def test_monitoring_on_odd_rows(spark, odd, name):
     assert_same(getattr(monitor, name)(spark, odd), odd, getattr(monitor_sql, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name", ["recover_customer_keys", "customer_history_features", "segment_performance"])
+def test_customers_on_odd_rows(spark, odd, name):
+    assert_same(getattr(customers, name)(spark, odd), odd, getattr(customers_sql, name.upper() + "_SQL"))
+
+
 def test_null_training_labels_fail_the_checks(spark, odd):
     with pytest.raises(Exception, match="label"):
         prepare.check_training_labels(spark, odd).collect()
