@@ -21,10 +21,15 @@ def roc_auc(
     aggregated per distinct value (map-side), then the running negative count comes from an
     exact range-bucketed prefix sum. Returns ``by..., auc, positives, negatives``.
     """
-    by = list(by)
     per_score = labelled.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_q")
     )
+    return roc_auc_of_counts(per_score, score, by)
+
+
+def roc_auc_of_counts(per_score: DataFrame, score: str = "predictions", by: Sequence[str] = ()) -> DataFrame:
+    """:func:`roc_auc` from one row for each distinct score, with its positives ``_p`` and negatives ``_q``."""
+    by = list(by)
     order = [F.col(c).asc() for c in by] + [F.col(score).asc()]
     cum = running_totals(per_score, order, {"_c": F.col("_q")})
     below = F.col("_c") - F.col("_q")

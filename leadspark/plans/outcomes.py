@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadspark.config import DEFAULT_LABELLED_PERIOD, DEFAULT_SCORED_PERIOD, FEATURE_SENTINEL, FEATURES, LABEL
-from leadspark.functions.features import parsed_feature
+from leadspark.functions.features import parsed_features
 from leadspark.functions.text import null_if_token
 from leadspark.operators import classification as cl
 from leadspark.operators import priority as pr
 from leadspark.operators.ranking import ordinal_rank
 from leadspark.plans import prioritize as pz
-from leadspark.session import fresh_output_dir, path_exists
+from leadspark.session import ensure_checkpoint_dir, fresh_output_dir, path_exists
 from leadspark.sources.lines import history_lines, lines_of_files, manifest
 from leadspark.sources.tables import read_table
 
@@ -123,19 +123,23 @@ def campaign_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well each feature alone separates responders, and how lines without it respond.
 
-    The lines are first counted by feature and value, so that only distinct values are sorted.
+    The lines are read once and counted by feature and value; all figures come from these counts.
     """
+    ensure_checkpoint_dir(spark)
     lines = history_lines(spark, base_dir).filter(F.col(LABEL).isNotNull())
-    parsed = lines.select(F.col(LABEL).cast("int").alias(LABEL), *[parsed_feature(f).cast("double").alias(f) for f in FEATURES])
-    values = parsed.unpivot([LABEL], list(FEATURES), "feature", "value")
+    parsed = lines.select(F.col(LABEL).cast("int").alias(LABEL), F.posexplode(parsed_features()).alias("_at", "value"))
+    counted = parsed.groupBy("_at", F.col("value").cast("double").alias("value")).agg(
+        F.count_if(F.col(LABEL) == 1).alias("_p"), F.count_if(F.col(LABEL) == 0).alias("_q"), F.count(F.lit(1)).alias("_n")
+    ).checkpoint(eager=True)
     usable = F.col("value") != F.lit(FEATURE_SENTINEL).cast("double")
-    auc = cl.roc_auc(values.filter(usable), "value", by=["feature"]).select("feature", "auc")
-    counts = values.groupBy("feature").agg(
-        F.count_if(usable).alias("usable"),
-        F.count_if(usable & (F.col(LABEL) == 1)).alias("positives"),
-        F.avg(F.when(~usable, F.when(F.col(LABEL) == 1, 1.0).otherwise(0.0))).alias("missing_response_rate"),
+    auc = cl.roc_auc_of_counts(counted.filter(usable), "value", by=["_at"]).select("_at", "auc")
+    counts = counted.groupBy("_at").agg(
+        F.coalesce(F.sum(F.when(usable, F.col("_n"))), F.lit(0)).alias("usable"),
+        F.coalesce(F.sum(F.when(usable, F.col("_p"))), F.lit(0)).alias("positives"),
+        (F.sum(F.when(~usable, F.col("_p"))) / F.sum(F.when(~usable, F.col("_n")))).alias("missing_response_rate"),
     )
-    return counts.join(auc, "feature", "left").select("feature", "usable", "positives", "auc", "missing_response_rate")
+    feature = F.get(F.array(*[F.lit(f) for f in FEATURES]), F.col("_at")).alias("feature")
+    return counts.join(auc, "_at", "left").select(feature, "usable", "positives", "auc", "missing_response_rate")
 
 
 STORED_COLUMNS = (

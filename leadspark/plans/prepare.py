@@ -47,11 +47,11 @@ def normalised_business() -> list[Column]:
 
 
 def parsed_feature_map() -> Column:
-    return fx.feature_map((f, fx.parsed_feature(f)) for f in FEATURES)
+    return F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]), fx.parsed_features())
 
 
 def rounded_feature_map() -> Column:
-    return fx.feature_map((f, fx.rounded_feature(f)) for f in FEATURES)
+    return F.map_from_arrays(F.array(*[F.lit(f) for f in FEATURES]), fx.rounded_features())
 
 
 # Column-level jobs over every distinct line.

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leadspark.config import FEATURES
 from leadspark.operators import drift
 from leadspark.plans import monitor, outcomes, prepare, prioritize
 
@@ -84,3 +85,16 @@ def test_newest_version_metadata(spark, sf0001):
     info = prepare.model_info(spark, sf0001).first()
     assert info.version_id == prepare.latest_model(spark, sf0001).first().version_id
     assert info.decay_percent == pytest.approx(100 * (info.auc_train - info.auc_test) / info.auc_train)
+
+
+def test_signal_reads_the_lines_once(spark, tmp_path):
+    """Four made-up lines: one feature tells the responders, the others are missing everywhere."""
+    first, others = FEATURES[0], [F.lit(None).cast("string").alias(f) for f in FEATURES[1:]]
+    made = spark.createDataFrame([(1, "1", 0), (2, "2", 1), (3, "3.5", 1), (4, "n/a", 1)], f"rec_id long, {first} string, target int")
+    made.select("*", F.lit(1).cast("long").alias("file_id"), *others).write.parquet(str(tmp_path / "campaign_base.parquet"))
+    spark.createDataFrame([(1, "f", "202601", "training")], "file_id long, file_name string, partition string, mode string").write.parquet(str(tmp_path / "campaign_files.parquet"))
+    signal = outcomes.feature_signal(spark, str(tmp_path))
+    assert not signal.inputFiles()
+    rows = {r.feature: r[1:] for r in signal.collect()}
+    assert rows.pop(first) == (3, 2, 1.0, 1.0)
+    assert len(rows) == 57 and set(rows.values()) == {(0, 0, None, 0.75)}
