@@ -12,7 +12,7 @@ from leadspark.functions import features as fx
 from leadspark.operators.ranking import running_totals
 from leadspark.session import fresh_output_dir, path_exists
 from leadspark.sources.delivered_csv import parse_files
-from leadspark.sources.lines import LINE_STORE
+from leadspark.sources.lines import LINE_STORE, distinct_lines_of
 from leadspark.sources.tables import read_table
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -63,11 +63,11 @@ PLAN_SCHEMA = "file_id long, batch long"
 
 
 def staged_lines(lines: DataFrame) -> DataFrame:
-    """Delivered lines (joined to their manifest row) in the staged layout: raw text kept."""
+    """Delivered lines (joined to their manifest row) in the stored layout: raw text kept, a column for each feature."""
     misfiled = F.col("partition").isNull() | (F.col("partition") != F.col("file_partition"))
     return lines.select(
         "rec_id", "file_id", "file_name", "file_partition", "loaded_at", misfiled.alias("misfiled"),
-        *TEXT_COLUMNS, fx.raw_feature_map().alias("features"), F.col(LABEL).cast("int").alias(LABEL),
+        *TEXT_COLUMNS, *FEATURES, F.col(LABEL).cast("int").alias(LABEL),
     )
 
 
@@ -112,11 +112,10 @@ def load_incremental(
     # One row per batch; files stay distributed.
     open_batches = planned.join(recorded, ["file_id", "batch"], "left_anti").groupBy("batch").count().orderBy("batch").collect()
     files = read_table(spark, base_dir, "campaign_files").select("file_id", "file_name", F.col("partition").alias("file_partition"))
-    base = read_table(spark, base_dir, "campaign_base")
     loaded = 0
     for batch, n_files in open_batches[:max_batches]:
         own = planned.filter(F.col("batch") == batch)
-        lines = base.join(files.join(own, "file_id"), "file_id").dropDuplicates(["rec_id"])
+        lines = distinct_lines_of(spark, base_dir, files.join(own, "file_id").drop("batch"))
         staged_lines(lines).withColumns({"period": F.col("file_partition"), "batch": F.lit(batch)}).write.mode("overwrite").options(
             **DYNAMIC
         ).partitionBy("period", "batch").parquet(table_path)
@@ -127,7 +126,7 @@ def load_incremental(
 
 def read_staged(spark: SparkSession, stage_dir: str) -> DataFrame:
     stored = spark.read.parquet(os.path.join(stage_dir, "staged_lines"))
-    return stored.select(*STAGED_COLUMNS)
+    return stored.withColumn("features", fx.raw_feature_map()).select(*STAGED_COLUMNS)
 
 
 def store_lines(spark: SparkSession, base_dir: str) -> str:

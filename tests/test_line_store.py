@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadspark.plans import prepare, prioritize, storage
+from leadspark.sources import lines
 from oracle import normalised, spark_rows
 
 
@@ -38,3 +39,17 @@ def test_files_that_are_not_stored_come_from_the_raw_lines(spark, sf0001, base):
     files.unionByName(later).write.parquet(os.path.join(base, "campaign_files.parquet"))
     assert "campaign_base" in "".join(prepare.scan_period(spark, base).inputFiles())
     assert "line_store" in "".join(prepare.scan_period(spark, base, "202611").inputFiles())
+
+
+@pytest.mark.parametrize("most_repeated", [0, 100])
+def test_repeated_lines_are_left_out_without_shuffling_whole_lines(spark, sf0001, tmp_path, monkeypatch, most_repeated):
+    monkeypatch.setattr(lines, "MOST_REPEATED", most_repeated)
+    some = spark.read.parquet(os.path.join(sf0001, "campaign_base.parquet")).dropDuplicates(["rec_id"]).orderBy("rec_id").limit(60)
+    # Made up: ten lines come three times, in one file and in another.
+    again = some.orderBy("rec_id").limit(10)
+    some.unionByName(again).coalesce(1).write.parquet(str(tmp_path / "campaign_base.parquet"))
+    again.coalesce(1).write.mode("append").parquet(str(tmp_path / "campaign_base.parquet"))
+    found = lines.distinct_lines_of(spark, str(tmp_path), some.select("file_id").distinct())
+    assert normalised(spark_rows(found.select(*some.columns))[1]) == normalised(spark_rows(some)[1])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ("first(loaded_at" in plan) == (most_repeated == 0)
