@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,6 +157,17 @@ def load_raw_lines_incremental(
     return read_staged(spark, stage_dir)
 
 
+def with_digest(lines: DataFrame) -> DataFrame:
+    """Adds a ``digest`` that only equal lines share; null and the text "null" differ."""
+    return lines.withColumn("digest", F.unhex(F.sha2(F.to_json("line"), 256)))
+
+
+def copies_on_each_side(lines: DataFrame) -> DataFrame:
+    """How often each file's lines come among the delivered (``delivered`` is 1) and the staged ones; no text is shuffled."""
+    copies = {"delivered": F.sum("delivered"), "staged": F.sum(1 - F.col("delivered"))}
+    return lines.groupBy("file_id", "digest").agg(*[n.alias(side) for side, n in copies.items()])
+
+
 def verify_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether the staged lines of each delivered CSV file are exactly the lines that the file holds.
 
@@ -164,25 +176,33 @@ def verify_load(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """
     columns = (*TEXT_COLUMNS, *FEATURES, LABEL)
     files = read_table(spark, base_dir, "delivered_csv")
-    delivered = parse_files(files.select(F.col("file_id").cast("string").alias("file_name"), "content"), columns).select(
-        F.col("file_name").cast("long").alias("file_id"), *columns[:-1], F.col(LABEL).try_cast("double").cast("int").alias(LABEL)
-    )
-    # Only the files kept in the landing area are compared: their ids are few next to the lines.
-    staged = read_table(spark, base_dir, "campaign_base").join(files.select("file_id"), "file_id", "left_semi")
 
-    def lines(rows: DataFrame, side: int) -> DataFrame:
+    def lines(own: DataFrame) -> DataFrame:
+        """The lines of some of the files on both sides, each with a digest of all its values."""
+        delivered = parse_files(own.select(F.col("file_id").cast("string").alias("file_name"), "content"), columns).select(
+            F.col("file_name").cast("long").alias("file_id"), *columns[:-1], F.col(LABEL).try_cast("double").cast("int").alias(LABEL)
+        )
+        # Only the files kept in the landing area are compared: their ids are few next to the lines.
+        staged = read_table(spark, base_dir, "campaign_base").join(F.broadcast(own.select("file_id")), "file_id", "left_semi")
         values = F.array(*[F.nullif(F.col(c).cast("string"), F.lit("")) for c in columns])
-        return rows.select("file_id", values.alias("line"), F.lit(side).alias("delivered"), F.lit(1 - side).alias("staged"))
-
-    counted = lines(delivered, 1).unionAll(lines(staged, 0)).groupBy("file_id", "line").agg(F.sum("delivered").alias("delivered"), F.sum("staged").alias("staged"))
+        both = delivered.select("file_id", values.alias("line"), F.lit(1).alias("delivered")).unionAll(staged.select("file_id", values.alias("line"), F.lit(0).alias("delivered")))
+        return with_digest(both)
+
+    # Lines are matched by their digests. The texts of those left over are then read again, from the files that have any.
+    key = ["file_id", "digest"]
+    counted = copies_on_each_side(lines(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    differing = counted.where("delivered != staged").select(*key)
+    texts = lines(files.join(F.broadcast(differing.select("file_id").distinct()), "file_id", "left_semi")).select(*key, "line")
+    texts = texts.join(differing, key, "left_semi").dropDuplicates(key)
     path = os.path.join(out_dir or fresh_output_dir(spark, "verify_load"), "compared_lines")
     matched = F.least("delivered", "staged")
     over = F.col("delivered") - F.col("staged")
     side = F.when(over > 0, "only_delivered").when(over < 0, "only_staged").otherwise("matched")
     # Matched lines are kept as numbers, lines left over with their text.
-    counted.select(
-        "file_id", "delivered", "staged", matched.alias("matched"), F.abs(over).alias("copies_over"), F.when(over != 0, F.col("line")).alias("line"), side.alias("side")
+    counted.join(texts, key, "left").select(
+        "file_id", "delivered", "staged", matched.alias("matched"), F.abs(over).alias("copies_over"), "line", side.alias("side")
     ).write.partitionBy("side").parquet(path)
+    counted.unpersist()
     sums = spark.read.parquet(path).groupBy("file_id").agg(*[F.sum(c).alias(c) for c in ("delivered", "staged", "matched")])
     n = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("delivered", "staged", "matched")}
     return files.select("file_id", "file_name").join(sums, "file_id", "left").select(

@@ -43,3 +43,10 @@ def test_differences_are_counted_and_set_aside(spark, sf0001, tmp_path):
     left = spark.read.parquet(str(tmp_path / "out" / "compared_lines")).where("side = 'only_staged'")
     assert left.agg(F.sum("copies_over")).first()[0] == sum(r.only_staged for r in found.values()) >= 3
     assert left.where("line is null").count() == 0
+
+
+def test_lines_are_counted_without_their_text(spark):
+    rows = [(1, ["a", None], 1), (1, ["a", None], 0), (1, ["a", None], 0), (1, ["a", "null"], 1), (1, ["a,", "b"], 1), (1, ["a", ",b"], 0), (2, ["a", None], 1)]
+    counted = storage.copies_on_each_side(storage.with_digest(spark.createDataFrame(rows, "file_id long, line array<string>, delivered int")))
+    assert counted.columns == ["file_id", "digest", "delivered", "staged"]
+    assert sorted((r.file_id, r.delivered, r.staged) for r in counted.collect()) == [(1, 0, 1), (1, 1, 0), (1, 1, 0), (1, 1, 2), (2, 1, 0)]
