@@ -46,6 +46,20 @@ def test_float_widening_keeps_the_short_decimal(spark):
     assert got == [123456.79, 228074.88]
 
 
+def test_features_parsed_together_equal_those_parsed_alone(spark):
+    # Deliberately malformed and extreme texts, made up for the test.
+    odd = ["1e3", "", "NaN", "abc", "1,5", "1d", "0x1p3", " 12 ", "\t7\n", "\x0b8", "1 2", "+-1", "++1", "5.", ".", "-.5", "+2", "inf", "-Infinity", "1e50", "-1e400",
+           "1e-60", "0.00015", "0.00125", "1.00005", "123456.789", "33554432", "\u0661", None]
+    texts = odd + [f"{(k * 7919 % 100003 - 50000) / 10 ** (k % 8)}" for k in range(2000)]
+    rows = one_column(spark, texts)
+    alone = fx.rounded_feature("s")
+    bounded = F.when(F.abs(alone) == float("inf"), F.signum(alone) * F.lit(fx.LARGEST)).otherwise(alone)
+    together = fx.parsed_features(["s", "s"])
+    differing = rows.select("s", fx.parsed_feature("s").alias("a"), bounded.alias("b"), together.alias("c"), fx.model_values(together).alias("d"))
+    assert differing.where("c != array(a, a) or d != array(b, b)").collect() == []
+    assert differing.where("c is null or d is null").count() == 0
+
+
 def test_zero_padding_keeps_sign_and_never_cuts(spark):
     got = [r[0] for r in one_column(spark, ["123", "-5", "12345678901", None, "0000000123"]).select(zero_pad_code("s")).collect()]
     assert got == ["0000000123", "-000000005", "12345678901", None, "0000000123"]
